@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardrobe.operators.model import INPUTS, DenseModel
+from wardrobe.session import ship_package
 
 DOUBLE_ARRAY = T.ArrayType(T.DoubleType())
 
@@ -56,6 +57,7 @@ def matrix_to_list_array(m: np.ndarray) -> pa.Array:
 
 
 def _model_udf(spark: SparkSession, model: DenseModel, layer: str, scale: float | None):
+    ship_package(spark)
     bc = spark.sparkContext.broadcast((model.w1, model.b1, model.w2, model.b2))
 
     @F.arrow_udf(DOUBLE_ARRAY)

@@ -260,3 +260,15 @@ def approx_brightness_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     return agg.select(
         "split", F.explode(F.arrays_zip(qs.alias("q"), F.col("values").alias("value"))).alias("z")
     ).select("split", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+
+def scale_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid images with every pixel divided by the constant 255."""
+    return curated(spark, tables_dir).select("image_id", "split", "label", scale_image("image").alias("image"))
+
+
+def flatten_image(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-major 784-value scaled feature vector of each valid image."""
+    from wardrobe.functions.pixels import flat_scaled
+
+    return curated(spark, tables_dir).select("image_id", "label", flat_scaled("image").alias("features"))

@@ -27,6 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     )
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
@@ -71,3 +72,28 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` in a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per context.
+
+    Workers do not share the driver's ``sys.path``; when the package is not
+    installed on the cluster, a zip of it is added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_wardrobe_shipped", False):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="wardrobe-pkg-")
+    archive = os.path.join(out_dir, "wardrobe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    sc._wardrobe_shipped = True
