@@ -43,11 +43,14 @@ def image_problem(split: Column | str, label: Column | str, image: Column | str)
     """
     split, label, image = _col(split), _col(label), _col(image)
     s = normalised_split(split)
-    bad_shape = (F.size(image) != HEIGHT) | F.exists(
-        image, lambda r: r.isNull() | (F.size(r) != WIDTH)
+    # Shape is checked per row (28 lambda calls); pixel checks use native
+    # array functions over the flattened image, with no per-pixel lambda.
+    bad_shape = (F.size(image) != HEIGHT) | ~F.forall(
+        image, lambda r: r.isNotNull() & (F.size(r) == WIDTH)
     )
-    null_pixel = F.exists(image, lambda r: F.exists(r, lambda v: v.isNull()))
-    out_of_range = F.exists(image, lambda r: F.exists(r, lambda v: (v < 0) | (v > MAX_PIXEL)))
+    flat = F.flatten(image)
+    null_pixel = F.size(F.array_compact(flat)) != NUM_PIXELS
+    out_of_range = (F.array_min(flat) < 0) | (F.array_max(flat) > MAX_PIXEL)
     return (
         F.when(split.isNull() | ~s.isin(*SPLITS), F.lit("split"))
         .when(label.isNull() | (label < 0) | (label > 9), F.lit("label"))

@@ -18,14 +18,17 @@ from wardrobe.functions.pixels import image_problem, normalised_split
 from wardrobe.schemas import CURATED_COLUMNS
 
 RAW_VERSION_COLUMNS = ["split", "label", "image", "source", "file_name", "captured_at", "ingested_at"]
+CURATED_PAYLOAD = ["split", "label", "image", "source", "captured_at", "ingested_at"]
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per image_id: the version with the greatest ingested_at.
 
-    Rows equal in (image_id, ingested_at) are copies, so any of them may win.
+    Only ``columns`` travel through the shuffle (Catalyst cannot prune
+    fields inside the aggregated struct). Rows equal in (image_id,
+    ingested_at) are copies, so any of them may win.
     """
-    cols = [c for c in RAW_VERSION_COLUMNS if c in raw.columns]
+    cols = [c for c in (columns or RAW_VERSION_COLUMNS) if c in raw.columns]
     return (
         raw.groupBy("image_id")
         .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_v"))
@@ -38,35 +41,41 @@ def with_problem(curated: DataFrame) -> DataFrame:
     return curated.withColumn("reason", image_problem("split", "label", "image"))
 
 
-def valid_images(curated_with_reason: DataFrame) -> DataFrame:
-    """Valid curated rows with the split normalised, in the curated layout."""
-    return curated_with_reason.where(F.col("reason").isNull()).select(
-        "image_id",
-        normalised_split("split").alias("split"),
-        "label",
-        "image",
-        "source",
-        "captured_at",
-        "ingested_at",
-    )
+def checked_latest(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version per image with its ``reason``, validated before the
+    shuffle so that queries not needing pixels never move them."""
+    cols = list(CURATED_PAYLOAD if columns is None else columns)
+    for needed in ("split", "label"):
+        if needed not in cols:
+            cols.append(needed)
+    return latest_versions(with_problem(raw), cols + ["reason"])
+
 
+def valid_images(checked: DataFrame) -> DataFrame:
+    """Valid curated rows with the split normalised, in the curated layout
+    (restricted to the columns present)."""
+    cols = [
+        normalised_split("split").alias("split") if c == "split" else F.col(c)
+        for c in ["image_id", *CURATED_PAYLOAD]
+        if c in checked.columns
+    ]
+    return checked.where(F.col("reason").isNull()).select(*cols)
 
-def quarantined_images(curated_with_reason: DataFrame) -> DataFrame:
+
+def quarantined_images(checked: DataFrame) -> DataFrame:
     """Invalid curated rows with their raw split and label and the reason."""
-    return curated_with_reason.where(F.col("reason").isNotNull()).select(
-        "image_id", "source", "split", "label", "reason"
-    )
+    return checked.where(F.col("reason").isNotNull()).select("image_id", "source", "split", "label", "reason")
 
 
-def curate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def curate(raw: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantine) from raw rows, computed in one plan."""
-    checked = with_problem(latest_versions(raw))
+    checked = checked_latest(raw, columns)
     return valid_images(checked), quarantined_images(checked)
 
 
-def curated_valid(raw: DataFrame) -> DataFrame:
+def curated_valid(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The valid curated images of a raw table."""
-    return curate(raw)[0]
+    return valid_images(checked_latest(raw, columns))
 
 
 def select_split(curated: DataFrame, split: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardrobe.operators.curate import curate, latest_versions, with_problem
+from wardrobe.operators.curate import checked_latest, curate, curated_valid
 from wardrobe.sources.tables import read_garment_images
 
 
@@ -12,15 +12,19 @@ def raw_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_garment_images(spark, tables_dir)
 
 
-def checked_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_versions(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Latest version per image with its validation ``reason`` (null = valid)."""
-    return with_problem(latest_versions(raw_images(spark, tables_dir)))
+    return checked_latest(raw_images(spark, tables_dir), columns)
 
 
-def curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The valid curated images of the folder's raw image table."""
-    return curate(raw_images(spark, tables_dir))[0]
+def curated(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The valid curated images of the folder's raw image table.
+
+    ``columns`` limits what is carried through the shuffle; split and label
+    are always present.
+    """
+    return curated_valid(raw_images(spark, tables_dir), columns)
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curate(raw_images(spark, tables_dir))[1]
+    return curate(raw_images(spark, tables_dir), ["source"])[1]

@@ -16,7 +16,7 @@ from wardrobe.plans.common import curated
 
 
 def exact_duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    grids = curated(spark, tables_dir).select("image_id", "label", "split", flat_pixels("image").alias("grid"))
+    grids = curated(spark, tables_dir, ["image"]).select("image_id", "label", "split", flat_pixels("image").alias("grid"))
     groups = grids.groupBy("grid").agg(
         F.count(F.lit(1)).alias("n_ids"),
         F.min("image_id").alias("first_image_id"),
@@ -35,7 +35,7 @@ def exact_duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = curated(spark, tables_dir)
+    valid = curated(spark, tables_dir, ["image"])
     train = (
         cur.select_split(valid, "train")
         .groupBy(flat_pixels("image").alias("grid"))

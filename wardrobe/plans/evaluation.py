@@ -48,7 +48,7 @@ def score_images(spark: SparkSession, images: DataFrame, model: DenseModel) -> D
 
 def holdout_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid curated test images (the holdout, before positions are added)."""
-    return cur.select_split(curated(spark, tables_dir), "test")
+    return cur.select_split(curated(spark, tables_dir, ["image", "source"]), "test")
 
 
 def scored_holdout(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
@@ -236,7 +236,7 @@ def accuracy_by_source(spark: SparkSession, tables_dir: str, model_id=1) -> Data
 def prediction_share_by_source(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
     """Predicted versus labelled class shares per source, all valid images."""
     model = saved_model(spark, tables_dir, model_id)
-    scored = score_images(spark, curated(spark, tables_dir), model).select("source", "label", "prediction")
+    scored = score_images(spark, curated(spark, tables_dir, ["image", "source"]), model).select("source", "label", "prediction")
     per_class = scored.select(
         "source",
         F.explode(

@@ -8,6 +8,7 @@ checkpoint space, so a rerun overwrites the previous output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +29,19 @@ def load_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Curate raw images into a split-partitioned table plus a quarantine
     table (both overwritten), and return the curated table as read back."""
     out_dir = out_dir or work_dir(spark, "load_images")
-    valid, quarantine = cur.curate(raw_images(spark, tables_dir))
-    curated_path, _ = cur.write_curated(valid, quarantine, out_dir)
+    # Both tables come from one curation pass, kept for the two writes.
+    checked = cur.checked_latest(raw_images(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        curated_path, _ = cur.write_curated(cur.valid_images(checked), cur.quarantined_images(checked), out_dir)
+    finally:
+        checked.unpersist()
     return cur.read_curated(spark, curated_path)
 
 
 def holdout_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Build the holdout, write it (overwriting) and read it back by path."""
     path = path or work_dir(spark, "holdout")
-    ho.write_holdout(ho.build_holdout(spark, curated(spark, tables_dir)), path)
+    ho.write_holdout(ho.build_holdout(spark, curated(spark, tables_dir, ["image"])), path)
     return ho.read_holdout(spark, path)
 
 

@@ -56,7 +56,7 @@ def nearest_centroid(spark: SparkSession, images: DataFrame, centroids: DataFram
 
 
 def nearest_centroid_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = curated(spark, tables_dir)
+    valid = curated(spark, tables_dir, ["image"])
     centroids = class_mean_vectors(cur.select_split(valid, "train"))
     holdout = cur.select_split(valid, "test")
     return nearest_centroid(spark, holdout, centroids).select("image_id", "label", "prediction", "distance")

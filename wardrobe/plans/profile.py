@@ -47,13 +47,13 @@ def quarantine_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_split(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     """Valid curated images of one split (unscaled)."""
-    return cur.select_split(curated(spark, tables_dir), split).select("image_id", "label", "image")
+    return cur.select_split(curated(spark, tables_dir, ["image"]), split).select("image_id", "label", "image")
 
 
 def zip_class_labels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Class name i beside the label of the i-th training image (by image_id)."""
     first = (
-        cur.select_split(curated(spark, tables_dir), "train")
+        cur.select_split(curated(spark, tables_dir, []), "train")
         .select("image_id", "label")
         .orderBy("image_id")
         .limit(k)
@@ -65,7 +65,7 @@ def zip_class_labels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curated(spark, tables_dir).groupBy("split").agg(
+    return curated(spark, tables_dir, []).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_images"), F.count("label").alias("n_labels")
     )
 
@@ -74,7 +74,7 @@ def image_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shapes among latest versions, valid or not; null rows count as width 0."""
     img = F.col("image")
     widths = F.transform(img, lambda r: F.coalesce(F.size(r), F.lit(0)))
-    shaped = checked_versions(spark, tables_dir).select(
+    shaped = checked_versions(spark, tables_dir, ["image"]).select(
         F.when(img.isNull(), F.lit(None)).otherwise(F.size(img)).cast("int").alias("height"),
         F.when(img.isNull(), F.lit(None)).otherwise(F.array_min(widths)).cast("int").alias("min_width"),
         F.when(img.isNull(), F.lit(None)).otherwise(F.array_max(widths)).cast("int").alias("max_width"),
@@ -84,13 +84,13 @@ def image_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        cur.select_split(curated(spark, tables_dir), "train").select("label").distinct().orderBy("label")
+        cur.select_split(curated(spark, tables_dir, []), "train").select("label").distinct().orderBy("label")
     )
 
 
 def pixel_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     px = flat_pixels("image")
-    agg = curated(spark, tables_dir).groupBy("split").agg(
+    agg = curated(spark, tables_dir, ["image"]).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_images"),
         F.min(F.array_min(px)).cast("int").alias("min_pixel"),
         F.max(F.array_max(px)).cast("int").alias("max_pixel"),
@@ -105,7 +105,7 @@ def pixel_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview(spark: SparkSession, tables_dir: str, n: int = 25, columns: int = 5) -> DataFrame:
     """First n training images by image_id, scaled, with their grid cell."""
     first = (
-        cur.select_split(curated(spark, tables_dir), "train")
+        cur.select_split(curated(spark, tables_dir, ["image"]), "train")
         .select("image_id", "label", "image")
         .orderBy("image_id")
         .limit(n)
@@ -123,7 +123,7 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 25, columns: int = 5)
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = curated(spark, tables_dir).groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = curated(spark, tables_dir, []).groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
     # At most 2 splits x 10 labels rows reach the window.
     total = F.sum("n").over(Window.partitionBy("split"))
     return counts.select("split", "label", "n", (F.col("n") / total).alias("share"))
@@ -137,7 +137,7 @@ def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("image_id").alias("distinct_images"),
         F.sum(late).alias("late_rows"),
     )
-    kept = checked_versions(spark, tables_dir).groupBy("source").agg(
+    kept = checked_versions(spark, tables_dir, ["source"]).groupBy("source").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_images"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined_images"),
     )
@@ -164,12 +164,12 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pixel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    px = curated(spark, tables_dir).select("split", F.explode(flat_pixels("image")).alias("value"))
+    px = curated(spark, tables_dir, ["image"]).select("split", F.explode(flat_pixels("image")).alias("value"))
     return px.groupBy("split", F.col("value").cast("int").alias("value")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def pixel_position_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    px = curated(spark, tables_dir).select("split", F.posexplode(flat_pixels("image")).alias("position", "v"))
+    px = curated(spark, tables_dir, ["image"]).select("split", F.posexplode(flat_pixels("image")).alias("position", "v"))
     x = F.col("v").cast("double") / MAX_PIXEL
     return px.groupBy("split", F.col("position").cast("int").alias("position")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("stddev")
@@ -189,11 +189,11 @@ def class_mean_vectors(train: DataFrame) -> DataFrame:
 
 
 def class_mean_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return class_mean_vectors(cur.select_split(curated(spark, tables_dir), "train"))
+    return class_mean_vectors(cur.select_split(curated(spark, tables_dir, ["image"]), "train"))
 
 
 def class_intensity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    per_image = curated(spark, tables_dir).select(
+    per_image = curated(spark, tables_dir, ["image"]).select(
         "split", "label", brightness("image").alias("b"), ink_share("image").alias("ink")
     )
     return per_image.groupBy("split", "label").agg(
@@ -211,7 +211,7 @@ def invalid_image_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blank_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     px = flat_pixels("image")
-    return curated(spark, tables_dir).where(F.array_min(px) == F.array_max(px)).select(
+    return curated(spark, tables_dir, ["image", "source"]).where(F.array_min(px) == F.array_max(px)).select(
         "image_id", "split", "label", "source", F.array_min(px).cast("int").alias("value")
     )
 
@@ -243,7 +243,7 @@ def label_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_images(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct pixel grids per split."""
     grid = F.xxhash64(flat_pixels("image"))
-    return curated(spark, tables_dir).groupBy("split").agg(
+    return curated(spark, tables_dir, ["image"]).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_images"),
         F.approx_count_distinct(grid, rsd=rsd).alias("approx_distinct"),
     )
@@ -254,7 +254,7 @@ QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 def approx_brightness_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna style percentile_approx of per-image brightness."""
-    per_image = curated(spark, tables_dir).select("split", brightness("image").alias("b"))
+    per_image = curated(spark, tables_dir, ["image"]).select("split", brightness("image").alias("b"))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     agg = per_image.groupBy("split").agg(F.percentile_approx("b", qs, accuracy).alias("values"))
     return agg.select(
@@ -264,11 +264,11 @@ def approx_brightness_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 def scale_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid images with every pixel divided by the constant 255."""
-    return curated(spark, tables_dir).select("image_id", "split", "label", scale_image("image").alias("image"))
+    return curated(spark, tables_dir, ["image"]).select("image_id", "split", "label", scale_image("image").alias("image"))
 
 
 def flatten_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-major 784-value scaled feature vector of each valid image."""
     from wardrobe.functions.pixels import flat_scaled
 
-    return curated(spark, tables_dir).select("image_id", "label", flat_scaled("image").alias("features"))
+    return curated(spark, tables_dir, ["image"]).select("image_id", "label", flat_scaled("image").alias("features"))

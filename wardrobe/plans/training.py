@@ -23,7 +23,7 @@ HISTORY_SCHEMA = "epoch int, n bigint, loss double, accuracy double"
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid curated training images: image_id, label, unscaled image."""
-    return cur.select_split(curated(spark, tables_dir), "train").select("image_id", "label", "image")
+    return cur.select_split(curated(spark, tables_dir, ["image"]), "train").select("image_id", "label", "image")
 
 
 def fit(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int | None = None) -> DataFrame:
