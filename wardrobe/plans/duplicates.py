@@ -49,3 +49,64 @@ def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     same = (F.size("train_labels") == 1) & (F.get(F.col("train_labels"), 0) == F.col("label"))
     return test.join(train, "grid").select("test_image_id", "label", "train_image_ids", same.alias("same_label"))
+
+
+MAX_PIXEL_DIFF = 3
+
+
+def near_duplicate_pairs(valid: DataFrame, max_diff: int = MAX_PIXEL_DIFF) -> DataFrame:
+    """Pairs of image ids whose pixels differ by at most ``max_diff`` at every
+    position and differ somewhere.
+
+    Blocking: a touched-up copy changes few pixels, so it leaves most image
+    rows byte-identical. Candidates are pairs of distinct pixel grids that
+    share an identical, non-constant image row; constant rows (background)
+    are not used as keys, so blank regions never form a block. Exact copies
+    are first collapsed to one grid, so repeated uploads never multiply the
+    candidates. Every candidate is then verified exactly, and grids are
+    expanded back to their image ids.
+    """
+    # A 128-bit fingerprint names each distinct grid; blocks carry only it.
+    images = valid.select(
+        "image_id",
+        "label",
+        F.flatten("image").alias("grid"),
+    ).select("*", F.xxhash64("grid").alias("fp1"), F.xxhash64(F.lit(7), "grid").alias("fp2"))
+    grids = images.select("fp1", "fp2", "grid").dropDuplicates(["fp1", "fp2"])
+    row_of = F.transform(F.sequence(F.lit(0), F.lit(27)), lambda r: F.slice("grid", r * 28 + 1, 28))
+    rows = grids.select("fp1", "fp2", F.posexplode(row_of).alias("r", "row")).where(
+        F.array_min("row") != F.array_max("row")
+    )
+    a = rows.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), "r", "row")
+    b = rows.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), "r", "row")
+    candidates = (
+        a.join(b, ["r", "row"])
+        .where(F.struct("a1", "a2") < F.struct("b1", "b2"))
+        .select("a1", "a2", "b1", "b2")
+        .distinct()
+    )
+    ga = grids.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), F.col("grid").alias("grid_a"))
+    gb = grids.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), F.col("grid").alias("grid_b"))
+    diffs = F.zip_with("grid_a", "grid_b", lambda x, y: F.abs(x - y))
+    verified = (
+        candidates.join(ga, ["a1", "a2"])
+        .join(gb, ["b1", "b2"])
+        .select("a1", "a2", "b1", "b2", F.array_max(diffs).alias("max_diff"),
+                F.size(F.filter(diffs, lambda d: d > 0)).alias("n_diff"))
+        .where((F.col("max_diff") <= max_diff) & (F.col("max_diff") > 0))
+    )
+    ids = images.select("fp1", "fp2", "image_id", "label")
+    ia = ids.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), F.col("image_id").alias("x"), F.col("label").alias("lx"))
+    ib = ids.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), F.col("image_id").alias("y"), F.col("label").alias("ly"))
+    pairs = verified.join(ia, ["a1", "a2"]).join(ib, ["b1", "b2"])
+    return pairs.select(
+        F.least("x", "y").alias("image_id_a"),
+        F.greatest("x", "y").alias("image_id_b"),
+        F.col("n_diff").cast("int").alias("n_diff"),
+        F.col("max_diff").cast("int").alias("max_diff"),
+        (F.col("lx") == F.col("ly")).alias("same_label"),
+    )
+
+
+def near_duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_duplicate_pairs(curated(spark, tables_dir, ["image"]))
