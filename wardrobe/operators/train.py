@@ -8,11 +8,13 @@ periodic averaging:
    moments. Within a shard, rows are ordered by a hash of (image_id, epoch,
    seed), a fresh deterministic shuffle per epoch.
 2. ``mapInArrow`` streams each shard's rows through mini-batch Adam, carrying
-   leftover rows across Arrow batches, and emits the shard's weights and
-   moments in fixed-size chunks together with its row count, loss sum,
-   correct count and steps taken.
-3. A ``groupBy(chunk).applyInPandas`` averages the chunks weighted by row
-   count; the shared step count advances by the weighted mean of steps.
+   leftover rows across Arrow batches. Each task adds up its shards'
+   weights and moments multiplied by their row counts and emits that sum
+   once, in fixed-size chunks, with its row count, loss sum, correct count
+   and row-weighted steps: the shuffle carries one model per task, not one
+   per shard.
+3. A ``groupBy(chunk).applyInPandas`` divides the summed chunks by the total
+   row count; the shared step count advances by the weighted mean of steps.
 4. The averaged state and the epoch's history row are written to the state
    folder (partitioned by epoch) and read back, which cuts lineage and lets
    a stopped run resume from its last finished epoch.
@@ -57,7 +59,8 @@ class TrainConfig:
     epsilon: float = 1e-8
     seed: int = 0
     shards: int | None = None  # None: one shard per ``rows_per_shard`` rows
-    rows_per_shard: int = 50_000
+    rows_per_shard: int = 2_500
+    max_shards: int = 1024
     rounds_per_epoch: int = 1
 
 
@@ -192,7 +195,7 @@ SHARD_OUTPUT = T.StructType(
         T.StructField("shard", T.IntegerType()),
         T.StructField("chunk", T.IntegerType()),
         T.StructField("n", T.LongType()),
-        T.StructField("steps", T.LongType()),
+        T.StructField("steps", T.DoubleType()),
         T.StructField("loss_sum", T.DoubleType()),
         T.StructField("correct", T.LongType()),
         T.StructField("w", T.ArrayType(T.DoubleType())),
@@ -220,7 +223,7 @@ ARROW_SHARD_OUTPUT = pa.schema(
         ("shard", pa.int32()),
         ("chunk", pa.int32()),
         ("n", pa.int64()),
-        ("steps", pa.int64()),
+        ("steps", pa.float64()),
         ("loss_sum", pa.float64()),
         ("correct", pa.int64()),
         ("w", pa.list_(pa.float64())),
@@ -235,28 +238,55 @@ def _chunked(flat: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=pa.float64()))
 
 
-def _shard_batch(shard: int, tr: ShardTrainer) -> pa.RecordBatch:
-    k = N_CHUNKS
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.full(k, shard, dtype=np.int32)),
-            pa.array(np.arange(k, dtype=np.int32)),
-            pa.array(np.full(k, tr.n, dtype=np.int64)),
-            pa.array(np.full(k, tr.steps, dtype=np.int64)),
-            pa.array(np.full(k, tr.loss_sum)),
-            pa.array(np.full(k, tr.correct, dtype=np.int64)),
-            _chunked(tr.p),
-            _chunked(tr.m),
-            _chunked(tr.v),
-        ],
-        schema=ARROW_SHARD_OUTPUT,
-    )
+class _PartitionSum:
+    """Row-weighted sums of the shards trained by one task."""
+
+    def __init__(self):
+        self.w = np.zeros(N_PARAMS)
+        self.m = np.zeros(N_PARAMS)
+        self.v = np.zeros(N_PARAMS)
+        self.n = 0
+        self.steps = 0.0
+        self.loss_sum = 0.0
+        self.correct = 0
+        self.first_shard = None
+
+    def add(self, shard: int, tr: ShardTrainer):
+        if tr.n == 0:
+            return
+        if self.first_shard is None:
+            self.first_shard = shard
+        self.w += tr.n * tr.p
+        self.m += tr.n * tr.m
+        self.v += tr.n * tr.v
+        self.n += tr.n
+        self.steps += tr.n * tr.steps
+        self.loss_sum += tr.loss_sum
+        self.correct += tr.correct
+
+    def batch(self) -> pa.RecordBatch:
+        k = N_CHUNKS
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.full(k, self.first_shard, dtype=np.int32)),
+                pa.array(np.arange(k, dtype=np.int32)),
+                pa.array(np.full(k, self.n, dtype=np.int64)),
+                pa.array(np.full(k, self.steps)),
+                pa.array(np.full(k, self.loss_sum)),
+                pa.array(np.full(k, self.correct, dtype=np.int64)),
+                _chunked(self.w),
+                _chunked(self.m),
+                _chunked(self.v),
+            ],
+            schema=ARROW_SHARD_OUTPUT,
+        )
 
 
 def _train_partitions(bc, cfg: TrainConfig):
     def run(batches):
         params, m, v, t = bc.value
         current, trainer = None, None
+        total = _PartitionSum()
         for rb in batches:
             shard = rb.column(0).to_numpy(zero_copy_only=False)
             labels = rb.column(1)
@@ -275,26 +305,27 @@ def _train_partitions(bc, cfg: TrainConfig):
                 if s != current:
                     if trainer is not None:
                         trainer.finish()
-                        yield _shard_batch(current, trainer)
+                        total.add(current, trainer)
                     current, trainer = s, ShardTrainer(params, m, v, t, cfg)
                 trainer.feed(x[lo:hi], y[lo:hi])
         if trainer is not None:
             trainer.finish()
-            yield _shard_batch(current, trainer)
+            total.add(current, trainer)
+        if total.n:
+            yield total.batch()
 
     return run
 
 
 def _average(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Row-weighted mean of one chunk over all shards (shard order fixed)."""
+    """Mean of one chunk over all shards, from the per-task row-weighted sums
+    (tasks taken in a fixed order)."""
     pdf = pdf.sort_values("shard")
-    n = pdf["n"].to_numpy(dtype=np.float64)
-    total = n.sum()
-    wts = n / total
+    total = float(pdf["n"].sum())
     out = {"chunk": [int(pdf["chunk"].iloc[0])]}
     for c in ("w", "m", "v"):
-        out[c] = [wts @ np.stack(pdf[c].to_numpy())]
-    out["t"] = [float(wts @ pdf["steps"].to_numpy(dtype=np.float64))]
+        out[c] = [np.stack(pdf[c].to_numpy()).sum(axis=0) / total]
+    out["t"] = [float(pdf["steps"].sum()) / total]
     out["n"] = [int(total)]
     out["loss_sum"] = [float(pdf["loss_sum"].sum())]
     out["correct"] = [int(pdf["correct"].sum())]
@@ -304,27 +335,29 @@ def _average(pdf: pd.DataFrame) -> pd.DataFrame:
 def shard_count(n_rows: int, cfg: TrainConfig) -> int:
     if cfg.shards:
         return int(cfg.shards)
-    return max(1, math.ceil(n_rows / cfg.rows_per_shard))
-
+    return max(1, min(cfg.max_shards, math.ceil(n_rows / cfg.rows_per_shard)))
 
-def prepare_training_rows(spark: SparkSession, train: DataFrame, shards: int, cfg: TrainConfig) -> DataFrame:
-    """Shard, repartition and checkpoint the training rows once.
 
-    ``train`` has image_id, label and image (28x28 pixels 0-255). The result
-    keeps its hash partitioning on ``shard``, so the per-epoch sort needs no
-    further shuffle. The reliable checkpoint makes every epoch reread the
-    same rows even if an executor is lost.
-    """
+def training_input(spark: SparkSession, train: DataFrame) -> DataFrame:
+    """(image_id, label, x = flattened pixels), checkpointed once so that
+    counting and sharding do not recompute the upstream plan."""
     ensure_checkpoint_dir(spark)
     ship_package(spark)
+    return train.select("image_id", "label", F.flatten("image").alias("x")).checkpoint(eager=True)
+
+
+def prepare_training_rows(spark: SparkSession, rows: DataFrame, shards: int) -> DataFrame:
+    """Shard and repartition the training input, then checkpoint it.
+
+    The result keeps its hash partitioning on ``shard``, so the per-epoch
+    sort needs no further shuffle. The reliable checkpoint makes every epoch
+    reread the same rows even if an executor is lost.
+    """
     partitions = max(1, min(shards, spark.sparkContext.defaultParallelism * 4))
-    rows = train.select(
-        F.pmod(F.xxhash64("image_id"), F.lit(shards)).cast("int").alias("shard"),
-        "image_id",
-        "label",
-        F.flatten("image").alias("x"),
+    sharded = rows.select(
+        F.pmod(F.xxhash64("image_id"), F.lit(shards)).cast("int").alias("shard"), "image_id", "label", "x"
     )
-    return rows.repartition(partitions, "shard").checkpoint(eager=True)
+    return sharded.repartition(partitions, "shard").checkpoint(eager=True)
 
 
 def _read_state(spark: SparkSession, state_dir: str | None):
@@ -368,11 +401,12 @@ def fit_classifier(
     ``stop_after`` ends the run after that many epochs (a planned stop); the
     state folder then holds everything needed to continue.
     """
-    n_rows = train.count()
+    base = training_input(spark, train)
+    n_rows = base.count()
     if n_rows == 0:
         raise ValueError("empty training set")
     shards = shard_count(n_rows, cfg)
-    prepared = prepare_training_rows(spark, train, shards, cfg)
+    prepared = prepare_training_rows(spark, base, shards)
 
     resumed = _read_state(spark, state_dir)
     if resumed:

@@ -2,7 +2,8 @@
 
 Each ``NAME.sql`` file here is a full query over the tables registered as
 views under their own names. The shared curation steps live in
-``_curated.sql`` and are spliced in where a file says ``{curated}``.
+``_curated.sql`` and ``_scored.sql`` and are spliced in where a file says
+``{curated}`` or ``{scored:N}``.
 """
 
 from __future__ import annotations
@@ -17,8 +18,17 @@ def _text(name: str) -> str:
 
 
 def oracle_query(name: str) -> str:
-    """Reference SQL of one query with the shared curation spliced in."""
-    return _text(name).replace("{curated}", _text("_curated").strip())
+    """Reference SQL of one query with the shared steps spliced in.
+
+    ``{curated}`` is the curation; ``{scored:N}`` is the forward pass of
+    saved model N over the holdout.
+    """
+    sql = _text(name).replace("{curated}", _text("_curated").strip())
+    for model_id in range(1, 10):
+        tag = "{scored:%d}" % model_id
+        if tag in sql:
+            sql = sql.replace(tag, _text("_scored").strip().replace("{model_id}", str(model_id)))
+    return sql
 
 
 def oracle_queries() -> dict[str, str]:
