@@ -208,16 +208,30 @@ def calibration_bins(spark: SparkSession, tables_dir: str, model_id=2) -> DataFr
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every saved model: usable or not; metrics and a dense accuracy rank."""
+    """Every saved model: usable or not; metrics and a dense accuracy rank.
+
+    All usable models score the holdout in one pass: one Arrow UDF column per
+    model (each a fixed-size broadcast), exploded into (model_id, logits)
+    rows for a single aggregation.
+    """
     weights = read_model_weights(spark, tables_dir)
     checks = model_checks(weights).select("model_id", "usable")
-    ids = [r["model_id"] for r in checks.where("usable").select("model_id").collect()]
-    holdout = holdout_images(spark, tables_dir)
-    metrics = None
-    for mid in sorted(ids):
-        m = evaluate_scored(score_images(spark, holdout, load_model(weights, mid)), mid)
-        metrics = m if metrics is None else metrics.unionByName(m)
-    if metrics is None:
+    ids = sorted(r["model_id"] for r in checks.where("usable").select("model_id").collect())
+    holdout = holdout_images(spark, tables_dir).select("label", flat_pixels("image").alias("px"))
+    if ids:
+        per_model = [
+            F.struct(
+                F.lit(mid).cast("long").alias("model_id"),
+                forward.logits(spark, load_model(weights, mid), "px", scale=float(MAX_PIXEL)).alias("logits"),
+            )
+            for mid in ids
+        ]
+        scored = holdout.select("label", F.explode(F.array(*per_model)).alias("s")).select(
+            "label", "s.model_id", "s.logits"
+        )
+        scored = scored.withColumn("prediction", argmax(softmax("logits")))
+        metrics = _loss_and_accuracy(scored, "model_id").select("model_id", "n", "loss", "accuracy")
+    else:
         metrics = spark.createDataFrame([], "model_id bigint, n bigint, loss double, accuracy double")
     # One row per model reaches the window.
     rank = F.when(
