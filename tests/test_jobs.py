@@ -156,3 +156,17 @@ def test_stream_scoring_and_counts_equal_batch(spark, dirty, scratch):
         .collect()
     )
     assert got_counts == sorted((r["d"], r["source"], r["count"]) for r in batch)
+
+
+def test_store_compaction_keeps_the_table(spark, dirty, scratch):
+    rows = sorted(dirty_rows(), key=lambda r: r["ingested_at"])
+    landing = os.path.join(scratch, "landing3")
+    _land(landing, rows, 5)
+    root = os.path.join(scratch, "compacting")
+    ingest.ingest_stream(spark, landing, root, files_per_batch=1, compact_every=2)
+    store = ingest.version_store(spark, root)
+    assert store._latest_base() is not None
+    final = ingest.publish(spark, store, root)
+    assert spark_rows(final)[0] == spark_rows(curated(spark, dirty))[0]
+    store.compact()
+    assert spark_rows(ingest.publish(spark, store, root))[0] == spark_rows(curated(spark, dirty))[0]

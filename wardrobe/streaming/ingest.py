@@ -32,14 +32,20 @@ def publish(spark: SparkSession, store: UpsertStore, root: str) -> DataFrame:
     return cur.read_curated(spark, curated_path)
 
 
-def ingest_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> None:
-    """Consume every image file in ``landing`` not yet seen by the checkpoint."""
+def ingest_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,
+                  compact_every: int = 20) -> None:
+    """Consume every image file in ``landing`` not yet seen by the checkpoint,
+    compacting the store every ``compact_every`` micro-batches."""
     store = version_store(spark, root)
     stream = image_stream(spark, landing, files_per_batch=files_per_batch)
+
+    def upsert(df: DataFrame, batch_id: int) -> None:
+        store.apply(df, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
+
     run_available(
-        stream.writeStream.foreachBatch(lambda df, batch_id: store.apply(df, batch_id)).option(
-            "checkpointLocation", f"{root}/checkpoint"
-        )
+        stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
     )
 
 
