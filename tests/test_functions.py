@@ -129,3 +129,12 @@ def test_softmax_sums_to_one_and_ignores_shift(spark, logits, shift):
     row = df.select(softmax("a").alias("pa"), softmax("b").alias("pb")).first()
     assert sum(row["pa"]) == pytest.approx(1.0, abs=1e-12)
     assert row["pa"] == pytest.approx(row["pb"], abs=1e-9)
+
+
+def test_zip_class_labels_both_readings(spark, sf001):
+    from wardrobe.plans import profile
+
+    literal = profile.zip_class_labels(spark, sf001).orderBy("position").collect()
+    intent = profile.zip_class_labels(spark, sf001, labels="distinct").orderBy("position").collect()
+    assert [r["class_name"] for r in literal] == list(CLASS_NAMES)
+    assert [(r["label"], r["class_name"]) for r in intent] == list(enumerate(CLASS_NAMES))

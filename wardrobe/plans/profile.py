@@ -50,14 +50,19 @@ def select_split(spark: SparkSession, tables_dir: str, split: str = "test") -> D
     return cur.select_split(curated(spark, tables_dir, ["image"]), split).select("image_id", "label", "image")
 
 
-def zip_class_labels(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Class name i beside the label of the i-th training image (by image_id)."""
-    first = (
-        cur.select_split(curated(spark, tables_dir, []), "train")
-        .select("image_id", "label")
-        .orderBy("image_id")
-        .limit(k)
-    )
+def zip_class_labels(spark: SparkSession, tables_dir: str, k: int = 10, labels: str = "train") -> DataFrame:
+    """Class name i beside the i-th label, stopping at the shorter list.
+
+    ``labels="train"`` pairs names with the labels of the first training
+    images by image_id; ``labels="distinct"`` pairs them with the sorted
+    distinct training labels, which lists the dictionary itself.
+    """
+    train = cur.select_split(curated(spark, tables_dir, []), "train")
+    if labels == "distinct":
+        ordered = train.select(F.col("label").alias("image_id"), "label").distinct()
+    else:
+        ordered = train.select("image_id", "label")
+    first = ordered.orderBy("image_id").limit(k)
     pos = F.row_number().over(Window.orderBy("image_id")) - 1
     return first.select(pos.cast("int").alias("position"), "label").select(
         "position", class_name(F.col("position"), "position").alias("class_name"), "label"
