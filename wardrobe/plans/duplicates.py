@@ -15,9 +15,29 @@ from wardrobe.operators import curate as cur
 from wardrobe.plans.common import curated
 
 
+def _fingerprinted(valid: DataFrame) -> DataFrame:
+    return valid.select(
+        "image_id", "label", "split", F.flatten("image").alias("grid")
+    ).select("*", F.xxhash64("grid").alias("fp1"), F.xxhash64(F.lit(7), "grid").alias("fp2"))
+
+
+def _candidates(images: DataFrame, shared: DataFrame) -> DataFrame:
+    """Images (with pixels) whose fingerprint is in ``shared``.
+
+    Fingerprints are grouped on narrow rows; pixels are then fetched only for
+    candidate ids with a semi-join on image_id, which is co-partitioned with
+    the curation output, so the bulk of the pixels is never shuffled.
+    """
+    ids = images.select("fp1", "fp2", "image_id").join(shared, ["fp1", "fp2"], "left_semi").select("image_id")
+    return images.join(ids, "image_id", "left_semi")
+
+
 def exact_duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    grids = curated(spark, tables_dir, ["image"]).select("image_id", "label", "split", flat_pixels("image").alias("grid"))
-    groups = grids.groupBy("grid").agg(
+    images = _fingerprinted(curated(spark, tables_dir, ["image"]))
+    shared = (
+        images.groupBy("fp1", "fp2").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2).select("fp1", "fp2")
+    )
+    groups = _candidates(images, shared).groupBy("grid").agg(
         F.count(F.lit(1)).alias("n_ids"),
         F.min("image_id").alias("first_image_id"),
         F.sort_array(F.collect_list("image_id")).alias("image_ids"),
@@ -35,17 +55,24 @@ def exact_duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = curated(spark, tables_dir, ["image"])
+    images = _fingerprinted(curated(spark, tables_dir, ["image"]))
+    shared = (
+        images.groupBy("fp1", "fp2")
+        .agg(F.countDistinct("split").alias("k"))
+        .where(F.col("k") == 2)
+        .select("fp1", "fp2")
+    )
+    cand = _candidates(images, shared)
     train = (
-        cur.select_split(valid, "train")
-        .groupBy(flat_pixels("image").alias("grid"))
+        cand.where(F.col("split") == "train")
+        .groupBy("grid")
         .agg(
             F.sort_array(F.collect_list("image_id")).alias("train_image_ids"),
             F.collect_set("label").alias("train_labels"),
         )
     )
-    test = cur.select_split(valid, "test").select(
-        F.col("image_id").alias("test_image_id"), "label", flat_pixels("image").alias("grid")
+    test = cand.where(F.col("split") == "test").select(
+        F.col("image_id").alias("test_image_id"), "label", "grid"
     )
     same = (F.size("train_labels") == 1) & (F.get(F.col("train_labels"), 0) == F.col("label"))
     return test.join(train, "grid").select("test_image_id", "label", "train_image_ids", same.alias("same_label"))

@@ -7,6 +7,8 @@ reduces to at most 784 or 256 groups per split before any shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,24 +175,47 @@ def pixel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return px.groupBy("split", F.col("value").cast("int").alias("value")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _pixel_vector() -> F.Column:
+    """The 784 raw pixels as an ML vector (a native array cast, no lambda)."""
+    return array_to_vector(flat_pixels("image").cast("array<double>"))
+
+
 def pixel_position_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    px = curated(spark, tables_dir, ["image"]).select("split", F.posexplode(flat_pixels("image")).alias("position", "v"))
-    x = F.col("v").cast("double") / MAX_PIXEL
-    return px.groupBy("split", F.col("position").cast("int").alias("position")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("stddev")
+    """Per split and position: count, mean and population stddev of v/255.
+
+    One vectorised ``Summarizer`` per split (784-wide buffers, combined
+    map-side) instead of exploding every image into 784 rows.
+    """
+    summary = Summarizer.metrics("mean", "variance", "count")
+    agg = curated(spark, tables_dir, ["image"]).groupBy("split").agg(summary.summary(_pixel_vector()).alias("s"))
+    stats = agg.select(
+        "split",
+        F.col("s.count").alias("n"),
+        F.posexplode(
+            F.arrays_zip(vector_to_array("s.mean").alias("m"), vector_to_array("s.variance").alias("v"))
+        ).alias("position", "z"),
+    )
+    n = F.col("n").cast("double")
+    pop_var = F.greatest(F.col("z.v") * (n - 1) / n, F.lit(0.0))
+    return stats.select(
+        "split",
+        F.col("position").cast("int").alias("position"),
+        "n",
+        (F.col("z.m") / MAX_PIXEL).alias("mean"),
+        (F.sqrt(pop_var) / MAX_PIXEL).alias("stddev"),
     )
 
 
 def class_mean_vectors(train: DataFrame) -> DataFrame:
-    """(label, n, mean_image): per-class mean of the scaled 784-value vector."""
-    n = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    px = train.select("label", F.posexplode(flat_pixels("image")).alias("pos", "v"))
-    means = px.groupBy("label", "pos").agg(F.avg(F.col("v").cast("double") / MAX_PIXEL).alias("m"))
-    # 784 values per class: bounded by the image size, not by the data.
-    vectors = means.groupBy("label").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "m"))), lambda s: s["m"]).alias("mean_image")
+    """(label, n, mean_image): per-class mean of the scaled 784-value vector,
+    from a vectorised ``Summarizer`` per label."""
+    summary = Summarizer.metrics("mean", "count")
+    agg = train.groupBy("label").agg(summary.summary(_pixel_vector()).alias("s"))
+    return agg.select(
+        "label",
+        F.col("s.count").alias("n"),
+        F.transform(vector_to_array("s.mean"), lambda v: v / MAX_PIXEL).alias("mean_image"),
     )
-    return n.join(vectors, "label").select("label", "n", "mean_image")
 
 
 def class_mean_images(spark: SparkSession, tables_dir: str) -> DataFrame:
