@@ -171,9 +171,14 @@ def ensure_usable(weights: DataFrame, model_id) -> None:
         raise UnusableModelError(f"model {model_id} is unusable: {list(checks[0]['problems'])}")
 
 
-def load_model(weights: DataFrame, model_id) -> DenseModel:
-    """Check a saved model with Spark, then collect its 138 units."""
-    ensure_usable(weights, model_id)
+def load_model(weights: DataFrame, model_id, checked: bool = False) -> DenseModel:
+    """Check a saved model with Spark, then collect its 138 units.
+
+    ``checked=True`` skips the checks for a model the caller has already
+    found usable in ``model_checks``.
+    """
+    if not checked:
+        ensure_usable(weights, model_id)
     rows = (
         weights.where(F.col("model_id") == F.lit(model_id))
         .select("layer", "unit", "bias", "weights")

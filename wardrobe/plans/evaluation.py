@@ -222,7 +222,9 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         per_model = [
             F.struct(
                 F.lit(mid).cast("long").alias("model_id"),
-                forward.logits(spark, load_model(weights, mid), "px", scale=float(MAX_PIXEL)).alias("logits"),
+                forward.logits(spark, load_model(weights, mid, checked=True), "px", scale=float(MAX_PIXEL)).alias(
+                    "logits"
+                ),
             )
             for mid in ids
         ]
@@ -292,3 +294,23 @@ def validate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model_summary(read_model_weights(spark, tables_dir))
+
+
+def confused_class_pairs(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
+    """Off-diagonal (true class, predicted class) pairs of a saved model on
+    the holdout, with names and the share of the true class's images."""
+    counts = scored_holdout(spark, tables_dir, model_id).groupBy("label", "prediction").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # At most 100 (label, prediction) rows reach the window.
+    support = F.sum("n").over(Window.partitionBy("label"))
+    return counts.select("label", "prediction", "n", (F.col("n") / support).alias("share_of_label")).where(
+        F.col("label") != F.col("prediction")
+    ).select(
+        "label",
+        class_name("label").alias("class_name"),
+        "prediction",
+        class_name("prediction", "prediction").alias("predicted_name"),
+        "n",
+        "share_of_label",
+    )

@@ -180,7 +180,7 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, h
     usable_ids = [r["model_id"] for r in checks.where("usable").collect()]
     scored = None
     for mid in sorted(usable_ids):
-        model = load_model(weights, mid)
+        model = load_model(weights, mid, checked=True)
         rows = holdout.join(wanted.where(F.col("model_id") == F.lit(mid)), "row_idx")
         s = score_holdout(spark, rows, model).select(
             F.lit(mid).cast("long").alias("model_id"), "row_idx", "image_id", "line"

@@ -302,3 +302,19 @@ def flatten_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wardrobe.functions.pixels import flat_scaled
 
     return curated(spark, tables_dir, ["image"]).select("image_id", "label", flat_scaled("image").alias("features"))
+
+
+def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label: its share of the training split and of the test split and
+    the gap between them, to spot a holdout that does not mirror training."""
+    counts = curated(spark, tables_dir, []).groupBy("label").agg(
+        F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
+        F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
+    )
+    # At most ten label rows reach the windows.
+    whole = Window.partitionBy(F.lit(1))
+    train_share = F.col("n_train") / F.sum("n_train").over(whole)
+    test_share = F.col("n_test") / F.sum("n_test").over(whole)
+    return counts.select(
+        "label", "n_train", "n_test", train_share.alias("train_share"), test_share.alias("test_share")
+    ).withColumn("share_gap", F.col("test_share") - F.col("train_share"))
