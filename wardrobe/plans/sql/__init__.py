@@ -3,7 +3,8 @@
 Each ``NAME.sql`` file here is a full query over the tables registered as
 views under their own names. The shared curation steps live in
 ``_curated.sql`` and ``_scored.sql`` and are spliced in where a file says
-``{curated}`` or ``{scored:N}``.
+``{curated}``, ``{scored:N}`` (model N over the holdout) or
+``{scored_all:N}`` (model N over every valid image).
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ def oracle_query(name: str) -> str:
     """
     sql = _text(name).replace("{curated}", _text("_curated").strip())
     for model_id in range(1, 10):
-        tag = "{scored:%d}" % model_id
-        if tag in sql:
-            sql = sql.replace(tag, _text("_scored").strip().replace("{model_id}", str(model_id)))
+        scored = _text("_scored").strip().replace("{model_id}", str(model_id))
+        sql = sql.replace("{scored:%d}" % model_id, scored.replace("{holdout_filter}", "WHERE split = 'test'"))
+        sql = sql.replace("{scored_all:%d}" % model_id, scored.replace("{holdout_filter}", ""))
     return sql
 
 

@@ -1,6 +1,6 @@
 holdout AS (
   SELECT image_id, label, source, list_transform(flatten(image), lambda v: v / 255.0::DOUBLE) AS x
-  FROM curated WHERE split = 'test'),
+  FROM curated {holdout_filter}),
 w1 AS (SELECT DISTINCT unit, bias, weights FROM model_weights WHERE model_id = {model_id} AND layer = 1),
 w2 AS (SELECT DISTINCT unit, bias, weights FROM model_weights WHERE model_id = {model_id} AND layer = 2),
 hidden AS (
