@@ -44,3 +44,19 @@ def duckdb_rows(sql, tables_dir, columns, digits=6):
     out = rel.fetchall()
     idx = [names.index(c) for c in columns]
     return sorted((tuple(norm(r[i], digits) for i in idx) for r in out), key=repr)
+
+
+def rows_close(got, want, tol=1e-9):
+    """Row lists equal, floats within ``tol`` (for values that tie at the
+    rounding digit)."""
+    if len(got) != len(want):
+        return False
+
+    def close(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+        if isinstance(a, tuple) and isinstance(b, tuple):
+            return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+        return a == b
+
+    return all(close(g, w) for g, w in zip(got, want))
