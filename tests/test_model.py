@@ -88,3 +88,16 @@ def test_model_store_round_trip_and_refusal(spark, scratch):
         assert (r["layer"], r["unit"], r["activation"], r["bias"], list(r["weights"])) == (u[0], u[1], u[2], u[3], u[4])
     with pytest.raises(UnusableModelError):
         model_store.save_units(spark, weights.where(F.col("model_id") == 4).drop("model_id"), f"{scratch}/bad")
+
+
+def test_column_dense_layer_matches_arrow_logits(spark, scratch):
+    from wardrobe.functions.scoring import dense_layer
+
+    synthetic.write_images(scratch, synthetic.image_rows(30, seed=8))
+    synthetic.write_model(scratch, {1: synthetic.random_model_units(6)})
+    model = load_model(read_model_weights(spark, scratch), 1)
+    hidden = evaluation.dense_hidden(spark, scratch, model_id=1)
+    logits = {r["image_id"]: r["logits"] for r in evaluation.predict(spark, scratch, model_id=1).collect()}
+    col = dense_layer("hidden", model.w2.tolist(), model.b2.tolist(), relu=False)
+    for r in hidden.select("image_id", col.alias("z")).collect():
+        assert np.allclose(r["z"], logits[r["image_id"]], atol=1e-9)

@@ -53,3 +53,19 @@ def result_line(predicted_name: Column | str, confidence_pct: Column | str, actu
         pct,
         _col(actual_name),
     )
+
+
+def dense_layer(inputs: Column | str, weights, biases, relu: bool) -> Column:
+    """A narrow dense layer as a JVM expression: one dot product per unit.
+
+    ``weights`` is a list of per-unit weight lists and ``biases`` a list of
+    floats; they become array literals, so this suits small layers (such as
+    the 128-to-10 output layer). Wide layers belong in the Arrow forward pass.
+    """
+    x = _col(inputs)
+    units = []
+    for w, b in zip(weights, biases):
+        w_arr = F.array(*[F.lit(float(v)) for v in w])
+        dot = F.aggregate(F.zip_with(x, w_arr, lambda a, c: a * c), F.lit(float(b)), lambda acc, v: acc + v)
+        units.append(F.greatest(dot, F.lit(0.0)) if relu else dot)
+    return F.array(*units)
