@@ -186,8 +186,3 @@ def load_model(weights: DataFrame, model_id, checked: bool = False) -> DenseMode
         .collect()
     )
     return DenseModel.from_rows(rows)
-
-
-def usable_model_ids(weights: DataFrame) -> list:
-    """Model ids that pass every check (one small row per model)."""
-    return [r["model_id"] for r in model_checks(weights).where("usable").select("model_id").collect()]

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardrobe.functions.pixels import flat_pixels
-from wardrobe.operators import curate as cur
 from wardrobe.plans.common import curated
 
 

@@ -6,7 +6,6 @@ Later jobs read it back by path and never rescale it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardrobe import schemas
 from wardrobe.functions.pixels import scale_image
@@ -36,8 +35,3 @@ def write_holdout(holdout: DataFrame, path: str) -> str:
 def read_holdout(spark: SparkSession, path: str) -> DataFrame:
     """Read a written holdout table with its declared schema."""
     return spark.read.schema(schemas.HOLDOUT).parquet(path)
-
-
-def holdout_features(holdout: DataFrame) -> DataFrame:
-    """Holdout rows with the row-major 784-value ``features`` vector."""
-    return holdout.withColumn("features", F.flatten("image"))
