@@ -6,18 +6,22 @@ cluster and the fitted Model that scores DataFrames and saves itself.
     scored = model.transform(test_df)    # + logits, probabilities, prediction, confidence
     model.write().overwrite().save(path)
     again = GarmentClassifierModel.load(path)
+
+``PixelScaler`` and ``ImageFlattener`` expose the JVM-side scaling and
+flattening expressions as Transformers for use in a ``Pipeline``.
 """
 
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardrobe.functions.pixels import MAX_PIXEL, flat_pixels
+from wardrobe.functions.pixels import MAX_PIXEL, flat_pixels, flat_scaled, scale_image
 from wardrobe.functions.scoring import argmax, confidence, softmax
 from wardrobe.operators import forward
 from wardrobe.operators.model import DenseModel
@@ -25,6 +29,37 @@ from wardrobe.operators.train import TrainConfig, fit_classifier
 from wardrobe.sources import model_store
 
 
+class PixelScaler(Transformer, HasInputCol, HasOutputCol):
+    """Divides every pixel of a 2-D image column by the constant 255."""
+
+    @keyword_only
+    def __init__(self, *, inputCol="image", outputCol="scaled"):
+        super().__init__()
+        self._setDefault(inputCol="image", outputCol="scaled")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), scale_image(self.getInputCol()))
+
+
+class ImageFlattener(Transformer, HasInputCol, HasOutputCol):
+    """Row-major 784-value feature vector of a 2-D image column; with
+    ``scale=True`` (the default) raw pixels are divided by 255 as well."""
+
+    scale = Param(Params._dummy(), "scale", "divide raw pixels by 255", TypeConverters.toBoolean)
+
+    @keyword_only
+    def __init__(self, *, inputCol="image", outputCol="features", scale=True):
+        super().__init__()
+        self._setDefault(inputCol="image", outputCol="features", scale=True)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        col = self.getInputCol()
+        expr = flat_scaled(col) if self.getOrDefault(self.scale) else F.flatten(col)
+        return dataset.withColumn(self.getOutputCol(), expr)
+
+
 class _ClassifierParams(Params):
     idCol = Param(Params._dummy(), "idCol", "image id column", TypeConverters.toString)
     imageCol = Param(Params._dummy(), "imageCol", "28x28 pixel column (0-255)", TypeConverters.toString)
