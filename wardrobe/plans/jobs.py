@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.functions.classes import class_name
+from wardrobe.functions.pixels import MAX_PIXEL
 from wardrobe.functions.positions import parse_position, parse_position_value
 from wardrobe.functions.scoring import argmax, confidence, result_line, softmax
 from wardrobe.operators import curate as cur
 from wardrobe.operators import forward
 from wardrobe.operators.model import DenseModel, load_model, model_checks
 from wardrobe.plans.common import curated, raw_images
-from wardrobe.session import work_dir
+from wardrobe.operators.positions import dense_positions
+from wardrobe.session import ensure_checkpoint_dir, work_dir
 from wardrobe.sources import holdout as ho
 from wardrobe.sources import model_store, reports
 from wardrobe.sources.tables import read_model_weights, read_prediction_runs
@@ -70,9 +72,14 @@ def example_at(spark: SparkSession, tables_dir: str, positions=("0", -1, 3)) ->
     )
 
 
-def score_holdout(spark: SparkSession, holdout: DataFrame, model: DenseModel) -> DataFrame:
-    """Predictions table of a (scaled) holdout table with names and lines."""
-    scored = holdout.withColumn("logits", forward.logits(spark, model, F.flatten("image")))
+def score_holdout(spark: SparkSession, holdout: DataFrame, model: DenseModel, raw_pixels: bool = False) -> DataFrame:
+    """Predictions table of holdout rows with names and lines.
+
+    ``image`` holds scaled doubles (the holdout table), or raw pixels when
+    ``raw_pixels`` is set; dividing inside the batch gives the same doubles.
+    """
+    scale = float(MAX_PIXEL) if raw_pixels else None
+    scored = holdout.withColumn("logits", forward.logits(spark, model, F.flatten("image"), scale=scale))
     scored = scored.withColumn("probabilities", softmax("logits"))
     scored = scored.withColumn("prediction", argmax("probabilities")).withColumn(
         "confidence", confidence("probabilities")
@@ -152,14 +159,31 @@ def predict_job(spark: SparkSession, tables_dir: str, model_id=1, image_number=0
     return predict_from_files(spark, f"{base}/model", f"{base}/holdout", image_number, base)
 
 
-def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, holdout: DataFrame) -> DataFrame:
+def request_inputs(spark: SparkSession, tables_dir: str):
+    """(test images with raw pixels, checkpointed; positions of their ids).
+
+    Positions are those of the holdout table, computed on ids alone; pixels
+    are fetched later only for the positions that requests name.
+    """
+    ensure_checkpoint_dir(spark)
+    test = (
+        cur.select_split(curated(spark, tables_dir, ["image"]), "test")
+        .select("image_id", "label", "image")
+        .checkpoint(eager=True)
+    )
+    return test, dense_positions(spark, test, "image_id")
+
+
+def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, test: DataFrame,
+                     positions: DataFrame) -> DataFrame:
     """Status, position, image_id and line of each distinct run.
 
     Requests repeat the same (model, position) heavily, so each distinct
     pair is scored once and joined back; the scoring side then has one row
-    per key and a hot position never multiplies work.
+    per key and a hot position never multiplies work. Only the images at
+    requested positions are read for scoring.
     """
-    n = holdout.count()
+    n = positions.count()
     distinct_runs = runs.dropDuplicates(["run_id"])
     checks = model_checks(weights).select("model_id", "usable")
     ok_num, value = parse_position("image_number")
@@ -176,13 +200,18 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, h
         .withColumn("_pos", resolved)
         .withColumn("status", status)
     )
-    wanted = judged.where(F.col("status") == "ok").select("model_id", F.col("_pos").alias("row_idx")).distinct()
+    wanted = (
+        judged.where(F.col("status") == "ok")
+        .select("model_id", F.col("_pos").alias("row_idx"))
+        .distinct()
+        .join(positions, "row_idx")
+    )
     usable_ids = [r["model_id"] for r in checks.where("usable").collect()]
     scored = None
     for mid in sorted(usable_ids):
         model = load_model(weights, mid, checked=True)
-        rows = holdout.join(wanted.where(F.col("model_id") == F.lit(mid)), "row_idx")
-        s = score_holdout(spark, rows, model).select(
+        rows = test.join(wanted.where(F.col("model_id") == F.lit(mid)).drop("model_id"), "image_id")
+        s = score_holdout(spark, rows, model, raw_pixels=True).select(
             F.lit(mid).cast("long").alias("model_id"), "row_idx", "image_id", "line"
         )
         scored = s if scored is None else scored.unionByName(s)
@@ -205,9 +234,9 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, h
 
 def run_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "run_prediction_requests")
-    holdout = holdout_table(spark, tables_dir, f"{base}/holdout")
+    test, positions = request_inputs(spark, tables_dir)
     results = resolve_requests(
-        spark, read_prediction_runs(spark, tables_dir), read_model_weights(spark, tables_dir), holdout
+        spark, read_prediction_runs(spark, tables_dir), read_model_weights(spark, tables_dir), test, positions
     )
     path = f"{base}/results"
     results.write.mode("overwrite").parquet(path)
@@ -215,10 +244,9 @@ def run_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "prediction_run_summary")
-    holdout = holdout_table(spark, tables_dir, f"{base}/holdout")
+    test, positions = request_inputs(spark, tables_dir)
     results = resolve_requests(
-        spark, read_prediction_runs(spark, tables_dir), read_model_weights(spark, tables_dir), holdout
+        spark, read_prediction_runs(spark, tables_dir), read_model_weights(spark, tables_dir), test, positions
     )
 
     def n_status(s: str) -> F.Column:
