@@ -46,14 +46,15 @@ def score_images(spark: SparkSession, images: DataFrame, model: DenseModel) -> D
     )
 
 
-def holdout_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid curated test images (the holdout, before positions are added)."""
-    return cur.select_split(curated(spark, tables_dir, ["image", "source"]), "test")
+def holdout_images(spark: SparkSession, tables_dir: str, columns=("image",)) -> DataFrame:
+    """Valid curated test images (the holdout, before positions are added),
+    carrying only ``columns`` besides id, split and label."""
+    return cur.select_split(curated(spark, tables_dir, list(columns)), "test")
 
 
-def scored_holdout(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
+def scored_holdout(spark: SparkSession, tables_dir: str, model_id=1, columns=("image",)) -> DataFrame:
     model = saved_model(spark, tables_dir, model_id)
-    return score_images(spark, holdout_images(spark, tables_dir), model)
+    return score_images(spark, holdout_images(spark, tables_dir, columns), model)
 
 
 def predict(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
@@ -244,7 +245,8 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accuracy_by_source(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
-    return _loss_and_accuracy(scored_holdout(spark, tables_dir, model_id), "source").select(
+    scored = scored_holdout(spark, tables_dir, model_id, columns=("image", "source"))
+    return _loss_and_accuracy(scored, "source").select(
         "source", "n", "accuracy", "loss"
     )
 
