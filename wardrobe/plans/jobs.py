@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.functions.classes import class_name
-from wardrobe.functions.pixels import MAX_PIXEL
+from wardrobe.functions.pixels import MAX_PIXEL, scale_image
 from wardrobe.functions.positions import parse_position, parse_position_value
 from wardrobe.functions.scoring import argmax, confidence, result_line, softmax
 from wardrobe.operators import curate as cur
@@ -54,10 +54,12 @@ def write_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def example_at(spark: SparkSession, tables_dir: str, positions=("0", -1, 3)) -> DataFrame:
     """Holdout rows at given positions; negative ones count from the end.
 
-    An unparsable or out-of-range position raises IndexError.
+    Positions are those of the holdout table, computed on ids alone; only
+    the requested rows are read and scaled. An unparsable or out-of-range
+    position raises IndexError.
     """
-    holdout = holdout_table(spark, tables_dir, work_dir(spark, "example_at", "holdout"))
-    n = holdout.count()
+    test, index = request_inputs(spark, tables_dir)
+    n = index.count()
     requests = []
     for p in positions:
         value = parse_position_value(p)
@@ -66,9 +68,9 @@ def example_at(spark: SparkSession, tables_dir: str, positions=("0", -1, 3)) ->
             raise IndexError(f"position {p!r} outside a holdout of {n} rows")
         requests.append((value, resolved))
     # The request list is a parameter of the call, so it is small.
-    wanted = spark.createDataFrame(requests, "position bigint, row_idx bigint")
-    return F.broadcast(wanted).join(holdout, "row_idx").select(
-        "position", "row_idx", "image_id", "label", "image"
+    wanted = F.broadcast(spark.createDataFrame(requests, "position bigint, row_idx bigint")).join(index, "row_idx")
+    return wanted.join(test, "image_id").select(
+        "position", "row_idx", "image_id", "label", scale_image("image").alias("image")
     )
 
 
