@@ -101,3 +101,12 @@ def test_more_shards_than_rows_and_bad_input(spark, scratch):
     bad = rows.withColumn("label", F.lit(12))
     with pytest.raises(Exception):
         fit_classifier(spark, bad, TrainConfig(epochs=1))
+
+
+def test_several_averaging_rounds_per_epoch(spark, striped):
+    rows = training_rows(spark, striped)
+    res = fit_classifier(spark, rows, TrainConfig(epochs=2, seed=3, shards=2, rounds_per_epoch=3))
+    assert [h[1] for h in res.history] == [600, 600]
+    again = fit_classifier(spark, rows, TrainConfig(epochs=2, seed=3, shards=2, rounds_per_epoch=3))
+    assert np.array_equal(res.model.w2, again.model.w2)
+    assert res.history[1][2] < res.history[0][2]
