@@ -138,3 +138,20 @@ def test_zip_class_labels_both_readings(spark, sf001):
     intent = profile.zip_class_labels(spark, sf001, labels="distinct").orderBy("position").collect()
     assert [r["class_name"] for r in literal] == list(CLASS_NAMES)
     assert [(r["label"], r["class_name"]) for r in intent] == list(enumerate(CLASS_NAMES))
+
+
+def test_utc_date_parts_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from wardrobe.functions.times import utc_date, utc_month
+
+    ts = dt.datetime(2025, 2, 28, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(utc_month(spark, "ts").alias("m"), utc_date(spark, "ts").alias("d")).first()
+            assert (row["m"], row["d"]) == ("2025-02", dt.date(2025, 2, 28))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

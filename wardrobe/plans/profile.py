@@ -21,6 +21,7 @@ from wardrobe.functions.pixels import (
     ink_share,
     scale_image,
 )
+from wardrobe.functions.times import utc_month
 from wardrobe.operators import curate as cur
 from wardrobe.plans.common import checked_versions, curated, quarantine, raw_images
 
@@ -162,7 +163,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = raw_images(spark, tables_dir).dropDuplicates(["image_id", "ingested_at"])
     lag = _lag_hours()
     return rows.groupBy(
-        "source", F.date_format("captured_at", "yyyy-MM").alias("capture_month")
+        "source", utc_month(spark, "captured_at").alias("capture_month")
     ).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(lag > LATE_HOURS, 1)).alias("n_late"),
