@@ -37,7 +37,8 @@ def _expected_unit(layer: Column, unit: Column) -> Column:
 def _width_ok(layer: Column, weights: Column) -> Column:
     ok = F.lit(True)
     for lay, (_, width, _) in LAYOUT.items():
-        ok = ok & F.when(layer == lay, F.size(weights) == width).otherwise(F.lit(True))
+        width_matches = weights.isNotNull() & (F.size(weights) == width)
+        ok = ok & F.when(layer == lay, width_matches).otherwise(F.lit(True))
     return ok
 
 

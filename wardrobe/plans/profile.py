@@ -81,7 +81,7 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def image_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shapes among latest versions, valid or not; null rows count as width 0."""
     img = F.col("image")
-    widths = F.transform(img, lambda r: F.coalesce(F.size(r), F.lit(0)))
+    widths = F.transform(img, lambda r: F.when(r.isNull(), F.lit(0)).otherwise(F.size(r)))
     shaped = checked_versions(spark, tables_dir, ["image"]).select(
         F.when(img.isNull(), F.lit(None)).otherwise(F.size(img)).cast("int").alias("height"),
         F.when(img.isNull(), F.lit(None)).otherwise(F.array_min(widths)).cast("int").alias("min_width"),
