@@ -38,11 +38,6 @@ def class_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _class_dictionary(spark)
 
 
-def load_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated valid images (latest version per image, validated)."""
-    return curated(spark, tables_dir)
-
-
 def quarantine_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest versions that fail validation, with the first failed rule."""
     return quarantine(spark, tables_dir)
