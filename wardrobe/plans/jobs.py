@@ -197,13 +197,13 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, t
         .otherwise(F.lit("ok"))
     )
     # One row per saved model: small by construction.
-    judged = (
+    assessed = (
         distinct_runs.join(F.broadcast(checks), "model_id", "left")
         .withColumn("_pos", resolved)
         .withColumn("status", status)
     )
     wanted = (
-        judged.where(F.col("status") == "ok")
+        assessed.where(F.col("status") == "ok")
         .select("model_id", F.col("_pos").alias("row_idx"))
         .distinct()
         .join(positions, "row_idx")
@@ -220,7 +220,7 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, t
     if scored is None:
         scored = spark.createDataFrame([], "model_id bigint, row_idx bigint, image_id bigint, line string")
     is_ok = F.col("status") == "ok"
-    out = judged.join(
+    out = assessed.join(
         scored.withColumnRenamed("row_idx", "_pos"), ["model_id", "_pos"], "left"
     )
     return out.select(

@@ -9,7 +9,7 @@ valued AS (
          TRY_CAST(t AS HUGEINT) AS v FROM parsed),
 resolved AS (
   SELECT valued.*, CASE WHEN v < 0 THEN v + hn.n ELSE v END AS pos, hn.n FROM valued, hn),
-judged AS (
+assessed AS (
   SELECT *, CASE WHEN model_id IS NULL OR NOT coalesce(usable, false) THEN 'bad_model'
                  WHEN NOT ok THEN 'bad_number'
                  WHEN pos IS NULL OR pos < 0 OR pos >= n THEN 'out_of_range'
@@ -29,6 +29,6 @@ results AS (
          CASE WHEN j.status = 'ok' THEN CAST(j.pos AS BIGINT) END AS position,
          CASE WHEN j.status = 'ok' THEN h.image_id END AS image_id,
          CASE WHEN j.status = 'ok' THEN l.line END AS line
-  FROM judged j
+  FROM assessed j
   LEFT JOIN hpos h ON j.status = 'ok' AND h.row_idx = j.pos
   LEFT JOIN lines l ON j.status = 'ok' AND l.model_id = j.model_id AND l.image_id = h.image_id)
