@@ -20,6 +20,7 @@ from wardrobe.functions.scoring import (
     row_cross_entropy,
     softmax,
 )
+from wardrobe.functions.times import utc_month
 from wardrobe.operators import curate as cur
 from wardrobe.operators import forward
 from wardrobe.operators.model import DenseModel, load_model, model_checks, model_summary as _model_summary
@@ -316,3 +317,28 @@ def confused_class_pairs(spark: SparkSession, tables_dir: str, model_id=1) -> Da
         "n",
         "share_of_label",
     )
+
+
+def accuracy_by_capture_month(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
+    """Holdout accuracy and loss of a saved model per UTC capture month, to
+    watch for drift in what is being photographed over time."""
+    scored = scored_holdout(spark, tables_dir, model_id, columns=("image", "captured_at"))
+    scored = scored.withColumn("capture_month", utc_month(spark, "captured_at"))
+    return _loss_and_accuracy(scored, "capture_month").select("capture_month", "n", "accuracy", "loss")
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str, model_id=1, min_confidence: float = 95.0) -> DataFrame:
+    """Valid images of either split whose label a saved model contradicts
+    with at least ``min_confidence`` percent: candidates for relabelling."""
+    model = saved_model(spark, tables_dir, model_id)
+    scored = score_images(spark, curated(spark, tables_dir, ["image", "source"]), model)
+    return scored.where((F.col("prediction") != F.col("label")) & (F.col("confidence") >= min_confidence)).select(
+        "image_id",
+        "split",
+        "source",
+        "label",
+        class_name("label").alias("label_name"),
+        "prediction",
+        class_name("prediction", "prediction").alias("predicted_name"),
+        "confidence",
+    )
