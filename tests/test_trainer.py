@@ -110,3 +110,12 @@ def test_several_averaging_rounds_per_epoch(spark, striped):
     again = fit_classifier(spark, rows, TrainConfig(epochs=2, seed=3, shards=2, rounds_per_epoch=3))
     assert np.array_equal(res.model.w2, again.model.w2)
     assert res.history[1][2] < res.history[0][2]
+
+
+def test_rounds_that_draw_no_rows_are_skipped(spark, scratch):
+    synthetic.write_images(scratch, synthetic.image_rows(4, seed=2, test_every=100))
+    rows = training_rows(spark, scratch)
+    res = fit_classifier(spark, rows, TrainConfig(epochs=2, shards=2, rounds_per_epoch=9), state_dir=f"{scratch}/s")
+    assert [h[1] for h in res.history] == [3, 3]
+    resumed = fit_classifier(spark, rows, TrainConfig(epochs=2, shards=2, rounds_per_epoch=9), state_dir=f"{scratch}/s")
+    assert np.array_equal(resumed.model.w1, res.model.w1)
