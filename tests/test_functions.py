@@ -155,3 +155,12 @@ def test_utc_date_parts_ignore_session_time_zone(spark):
             assert (row["m"], row["d"]) == ("2025-02", dt.date(2025, 2, 28))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shell_runner_writes_a_query_result(spark, sf0001, scratch):
+    from wardrobe.__main__ import main
+
+    out = f"{scratch}/counts.parquet"
+    main(["plans.profile.split_counts", sf0001, "--out", out])
+    rows = {r["split"]: r["n_images"] for r in spark.read.parquet(out).collect()}
+    assert set(rows) == {"train", "test"} and all(v > 0 for v in rows.values())
