@@ -54,8 +54,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name shared storage on a cluster; it is unset"
         )
     root = tempfile.mkdtemp(prefix="wardrobe-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        pass  # a core setting may be read-only at runtime; the context has it
     return root
 
 
