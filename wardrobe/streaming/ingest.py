@@ -77,6 +77,7 @@ def upsert_curated_images(spark: SparkSession, tables_dir: str,
         if hi is not None:
             cond = cond & (ts < F.lit(hi))
         store.apply(raw.where(cond), b)
-        publish(spark, store, root)
     store.apply(raw.where((ts >= F.lit(bounds[0])) & (ts < F.lit(bounds[1]))), 1)
+    # Merges cost O(batch); the curated and quarantine tables are rewritten
+    # once, after the last merge.
     return publish(spark, store, root)
