@@ -15,10 +15,11 @@ periodic averaging:
    per shard.
 3. A ``groupBy(chunk).applyInPandas`` divides the summed chunks by the total
    row count; the shared step count advances by the weighted mean of steps.
-4. The averaged state (collected: it is model-sized) and the epoch's totals
-   are written to the state folder, partitioned by epoch, so a stopped run
-   resumes from its last finished epoch. Each epoch starts from the
-   checkpointed input and a fresh broadcast, so no lineage builds up.
+4. The averaged state and the epoch's totals are written to the state
+   folder, partitioned by epoch, and read back to the driver (model-sized),
+   so each round is computed once and a stopped run resumes from its last
+   finished epoch. Each epoch starts from the checkpointed input and a fresh
+   broadcast, so no lineage builds up.
 
 With one shard this is exactly sequential mini-batch Adam. The training rows
 never reach the driver: it only holds the 101,770 parameters and their
@@ -390,8 +391,24 @@ def _collect_state(state: DataFrame):
     return w, m, v, float(rows[0]["t"])
 
 
+def _write_and_read_state(spark: SparkSession, state_dir: str, epoch: int, averaged: DataFrame) -> list:
+    """Write an epoch's averaged state from Spark and read it back."""
+    (
+        averaged.withColumn("epoch", F.lit(epoch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("epoch")
+        .parquet(state_dir)
+    )
+    try:
+        return spark.read.schema(STATE).parquet(f"{state_dir}/epoch={epoch}").collect()
+    except AnalysisException:
+        return []
+
+
 def _write_state(spark: SparkSession, state_dir: str, epoch: int, params, totals) -> None:
-    """Write one epoch's parameters, moments and totals (model-sized)."""
+    """Write one epoch's state from driver-held parameters (model-sized);
+    used when the epoch's last round drew no rows."""
     w, m, v, t = params
     n, loss_sum, correct = totals
     rows = [
@@ -458,16 +475,22 @@ def fit_classifier(
                 .withColumn("loss_sum", F.col("loss_sum") + F.lit(loss_ep))
                 .withColumn("correct", F.col("correct") + F.lit(correct_ep))
             )
-            rows_out = sorted(averaged.collect(), key=lambda r: r["chunk"])
+            last_round = rnd == cfg.rounds_per_epoch - 1
+            if state_dir and last_round:
+                # Written once and read back, so the round is computed once.
+                rows_out = _write_and_read_state(spark, state_dir, epoch, averaged)
+            else:
+                rows_out = averaged.collect()
+            rows_out = sorted(rows_out, key=lambda r: r["chunk"])
             bc.unpersist()
             if not rows_out:  # a round that drew no rows leaves the state as it is
+                if state_dir and last_round:
+                    _write_state(spark, state_dir, epoch, (w, m, v, t), (n_ep, loss_ep, correct_ep))
                 continue
             w = np.concatenate([np.asarray(r["w"]) for r in rows_out])
             m = np.concatenate([np.asarray(r["m"]) for r in rows_out])
             v = np.concatenate([np.asarray(r["v"]) for r in rows_out])
             head = rows_out[0]
             t, n_ep, loss_ep, correct_ep = float(head["t"]), int(head["n"]), float(head["loss_sum"]), int(head["correct"])
-        if state_dir:
-            _write_state(spark, state_dir, epoch, (w, m, v, t), (n_ep, loss_ep, correct_ep))
         history.append((epoch, n_ep, loss_ep / n_ep, correct_ep / n_ep))
     return TrainResult(model_from_flat(w), history, shards)
