@@ -15,6 +15,11 @@ Layout:
   neighbour searches).
 - ``plans``     end-to-end jobs and reports over a folder of tables.
 - ``streaming`` Structured Streaming jobs over the raw image feed.
+- ``ml``        ``pyspark.ml`` stages: the classifier Estimator and Model,
+  pixel scaling and flattening Transformers.
+
+``python -m wardrobe <module.function> <tables_dir> [name=value ...]`` runs
+one query from the shell.
 """
 
 __all__ = ["CLASS_NAMES"]
