@@ -170,3 +170,12 @@ def test_store_compaction_keeps_the_table(spark, dirty, scratch):
     assert spark_rows(final)[0] == spark_rows(curated(spark, dirty))[0]
     store.compact()
     assert spark_rows(ingest.publish(spark, store, root))[0] == spark_rows(curated(spark, dirty))[0]
+
+
+def test_rewrites_replace_earlier_output(spark, sf0001):
+    first = sorted(r["line"] for r in jobs.report_io(spark, sf0001, model_id=1).collect())
+    second = sorted(r["line"] for r in jobs.report_io(spark, sf0001, model_id=1).collect())
+    assert first == second and len(first) > 0
+    h1 = spark_rows(jobs.write_holdout(spark, sf0001))[0]
+    h2 = spark_rows(jobs.write_holdout(spark, sf0001))[0]
+    assert h1 == h2
