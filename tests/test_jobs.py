@@ -179,3 +179,12 @@ def test_rewrites_replace_earlier_output(spark, sf0001):
     h1 = spark_rows(jobs.write_holdout(spark, sf0001))[0]
     h2 = spark_rows(jobs.write_holdout(spark, sf0001))[0]
     assert h1 == h2
+
+
+def test_select_split_names(spark, dirty):
+    from wardrobe.plans import profile
+
+    train = {r["image_id"] for r in profile.select_split(spark, dirty, split=" TRAIN ").collect()}
+    test = {r["image_id"] for r in profile.select_split(spark, dirty, split="test").collect()}
+    assert train and test and not (train & test)
+    assert profile.select_split(spark, dirty, split="validation").count() == 0
