@@ -91,6 +91,13 @@ def blocks(starts: np.ndarray, ends: np.ndarray, overlap: int = 0, limit: int =
         yield np.array(pieces, np.int64).T
 
 
+def row_slices(sizes: np.ndarray, limit: int):
+    """Slices of whole rows of about ``limit`` symbols; a longer row stands alone or last."""
+    block = np.cumsum(sizes.astype(np.int64)) // limit
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
+    return [slice(a, b) for a, b in zip(edges, edges[1:], strict=False) if a < b]
+
+
 def word_bounds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
     """Bounds of all words in the rows, and each row's range of words.
 

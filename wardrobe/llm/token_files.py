@@ -23,48 +23,32 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from wardrobe.llm.encoding import encoded, encoder
 from wardrobe.llm.storage import file_system, published_file, read_table
 from wardrobe.session import fresh_work_dir, ship_package
 
 PARTS_SCHEMA = "part long, n_docs long, n_tokens long"
 TOKEN_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 NO_ID = np.iinfo(np.int64).min
-ENCODE_BYTES = 1 << 21
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int):
-    """Document ids and their token arrays, a bounded amount of text at a time."""
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
-    end = np.array([end_id], "<u4")
-    for batch in batches:
-        ids = pc.fill_null(batch.column("doc_id"), NO_ID).to_numpy()
-        texts = pc.fill_null(batch.column("text"), "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy()) // ENCODE_BYTES
-        for part in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(sizes)) + 1):
-            if len(part):
-                some = texts.slice(part[0], len(part)).to_pylist()
-                for doc_id, text in zip(ids[part], some, strict=True):
-                    tokens = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-                    yield doc_id, np.concatenate([tokens, end])
-
-
-def _write_part(folder: str, tokenizer_path: str, end_id: int):
+
+
+def _write_part(folder: str, tokenizer_path: str, end_id: int, words_apart: bool):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         doc_ids, sizes = [], []
         with published_file(f"{folder}/part-{part:05d}.tokens") as out:
-            for doc_id, tokens in _encoded(batches, tokenizer_path, end_id):
-                out.write(tokens.tobytes())
-                doc_ids.append(doc_id)
-                sizes.append(len(tokens))
+            for batch in batches:
+                doc_ids.append(pc.fill_null(batch.column("doc_id"), NO_ID).to_numpy())
+                for _, tokens, counts in encoded(batch.column("text"), encoder(tokenizer_path, words_apart)):
+                    out.write(np.insert(tokens, np.cumsum(counts), end_id).astype("<u4").tobytes())
+                    sizes.append(counts + 1)
+        sizes = np.concatenate([np.zeros(0, np.int64), *sizes])
         with published_file(f"{folder}/part-{part:05d}.docs") as out:
-            out.write(np.array(doc_ids, "<i8").tobytes())
+            out.write(np.concatenate([np.zeros(0, np.int64), *doc_ids]).astype("<i8").tobytes())
         with published_file(f"{folder}/part-{part:05d}.sizes") as out:
-            out.write(np.array(sizes, "<u8").tobytes())
-        yield pa.RecordBatch.from_pydict({"part": [part], "n_docs": [len(sizes)], "n_tokens": [sum(sizes)]})
+            out.write(sizes.astype("<u8").tobytes())
+        yield pa.RecordBatch.from_pydict({"part": [part], "n_docs": [len(sizes)], "n_tokens": [int(sizes.sum())]})
 
     return write
 
@@ -93,20 +77,21 @@ def _write_offsets(folder: str):
 
 
 def write_tokens(
-    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, sort_columns: tuple[str, ...] = ("text",)
+    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, words_apart: bool = False
 ) -> DataFrame:
     """Encode every whole text, end it with ``end_id`` and write the files to ``folder``.
 
     Documents are written in ascending ``doc_id``, null ids first and repeated
-    ids in order of ``sort_columns``. A null or empty text gives the end id
-    alone. ``tokenizer_path`` names a file of the tokenizers library that every
+    ids in order of their texts. A null or empty text gives the end id alone.
+    Set ``words_apart`` for a tokenizer that drops white space and encodes each
+    word by itself; every distinct word is then encoded only once. ``tokenizer_path`` names a file of the tokenizers library that every
     worker can read. Returns ``part, base, n_docs, n_tokens`` for each part.
     """
     spark = documents.sparkSession
     ship_package(spark)
     placed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    placed = placed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", *sort_columns)
-    written = placed.mapInArrow(_write_part(folder, tokenizer_path, end_id), PARTS_SCHEMA).collect()
+    placed = placed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    written = placed.mapInArrow(_write_part(folder, tokenizer_path, end_id, words_apart), PARTS_SCHEMA).collect()
     rows, base = [], 0
     for part in sorted(written):  # one row for each file, not for each document
         rows.append((part.part, base, part.n_docs, part.n_tokens))
@@ -153,11 +138,12 @@ def read_token_index(parts: DataFrame, folder: str) -> DataFrame:
 def tokenised_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Write ``documents`` as token files in a new work folder and report what they hold.
 
-    The tokenizer defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    The tokenizer, one that encodes words by themselves, defaults to
+    ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = fresh_work_dir(documents.sparkSession, "tokens")
-    return read_token_index(write_tokens(documents, folder, path), folder)
+    return read_token_index(write_tokens(documents, folder, path, words_apart=True), folder)
 
 
 def token_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
