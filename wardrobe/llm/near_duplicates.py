@@ -26,6 +26,7 @@ from wardrobe.session import ship_package
 SHINGLE = 5
 REGISTERS = 96
 ROWS = 4
+BLOCK = 512
 SKETCH_SCHEMA = "doc_id long, text_hash int, node binary, bands array<long>"
 
 
@@ -141,12 +142,58 @@ def _alike(least: float):
     return verify
 
 
+def overlaps(members: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How many members each two of the sets share; set i is members[edges[i]:edges[i + 1]]."""
+    count = len(edges) - 1
+    owner = np.repeat(np.arange(count), np.diff(edges))
+    order = np.argsort(members, kind="stable")
+    ordered, owner = members[order], owner[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
+    column = np.cumsum(new) - 1
+    several = np.bincount(column)[column] > 1
+    owner, column = owner[several], column[several]
+    shared = np.diag(np.diff(edges)).astype(np.float32)
+    low = 0
+    while low < len(column):
+        high = max(low + 1, int(np.searchsorted(column, column[low] + 4096)))
+        table = np.zeros((count, int(column[high - 1] - column[low]) + 1), np.float32)
+        table[owner[low:high], column[low:high] - column[low]] = 1
+        part = table @ table.T
+        np.fill_diagonal(part, 0)
+        shared += part
+        low = high
+    return shared
+
+
+def _compare_buckets(least: float):
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("bucket")
+        bucket = table.column("bucket").to_numpy()
+        nodes, sets = table.column("node").to_pylist(), table.column("members").to_pylist()
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        links = []
+        for low, high in zip(starts, np.append(starts[1:], len(bucket)), strict=True):
+            sizes = np.array([len(x) // 4 for x in sets[low:high]])
+            edges = np.concatenate([[0], np.cumsum(sizes)])
+            shared = overlaps(np.frombuffer(b"".join(sets[low:high]), np.uint32), edges)
+            alike = shared >= least * (sizes[:, None] + sizes - shared)
+            label, before = np.arange(high - low), None
+            while before is None or (label != before).any():
+                before, label = label, np.where(alike, label, len(label)).min(axis=1)
+            links += [(nodes[low + i], nodes[low + k]) for i, k in enumerate(label) if i != k]
+        columns = zip(*links, strict=True) if links else ((), ())
+        return pa.Table.from_arrays([pa.array(x, pa.binary()) for x in columns], names=["a", "b"])
+
+    return compare
+
+
 def similar_links(sketches: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """Verified links ``a, b`` that join all similar texts that share a band.
 
-    The texts in a band's bucket are compared with the bucket's first text.
-    Those in buckets that this leaves in several components are compared with
-    all texts of the bucket's other components.
+    The texts in a band's bucket are compared with the bucket's first text. A
+    bucket that this leaves in several components is then compared throughout.
+    Large ones are cut into blocks, each pair of which is a task's work, and only
+    the components found there leave the task.
     """
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash", "bands")).alias("one")
@@ -172,12 +219,25 @@ def similar_links(sketches: DataFrame, documents: DataFrame, least: float) -> Da
     stars = verified(crowded.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
     labels = connected_components(stars)
     placed = crowded.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    left = materialise(placed.join(split.select("band"), "band"), "left")
-    a, b = left.alias("a"), left.alias("b")
-    across = (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
-    others = a.join(b, across).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    return stars.union(verified(others))
+    split = (
+        placed.groupBy("band")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+        .where("low <> high")
+        .select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    )
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    left = placed.drop("label").join(split, "band").select("band", "node", own.alias("own"), "blocks")
+    left = left.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    left = materialise(
+        left.select("node", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")), "left"
+    )
+    shards = 1 + left.count() // (4 * BLOCK)
+    across = (
+        left.join(members, "node")
+        .groupBy(F.pmod(F.xxhash64("bucket"), F.lit(shards)))
+        .applyInArrow(_compare_buckets(least), "a binary, b binary")
+    )
+    return stars.union(across)
 
 
 def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
