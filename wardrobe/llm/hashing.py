@@ -98,16 +98,16 @@ def row_slices(sizes: np.ndarray, limit: int):
     return [slice(a, b) for a, b in zip(edges, edges[1:], strict=False) if a < b]
 
 
-def word_bounds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+def word_bounds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, apart: np.ndarray = _is_space):
     """Bounds of all words in the rows, and each row's range of words.
 
-    A word is a run of bytes other than space, tab, line feed, vertical tab,
-    form feed and carriage return.
+    A word is a run of bytes that ``apart``, a flag for each byte value, leaves:
+    by default all but space and the ASCII controls 9 to 13.
     """
     first = int(starts[0]) if len(starts) else 0
     last = int(ends.max()) if len(ends) else 0
     inside = np.zeros(last - first + 2, bool)
-    inside[1:-1] = ~_is_space[data[first:last]]
+    inside[1:-1] = ~apart[data[first:last]]
     begins = inside[1:] & ~inside[:-1]
     begins[starts[starts < ends] - first] |= inside[1:][starts[starts < ends] - first]
     stops = inside[:-1] & ~inside[1:]
