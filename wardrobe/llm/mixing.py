@@ -80,13 +80,17 @@ def _laid_out(documents: DataFrame, rows_per_stretch: int) -> DataFrame:
     sums = (
         placed.groupBy("source", "stretch")
         .agg(F.sum("size").alias("size"))
-        .select("source", "stretch", F.coalesce(F.sum("size").over(by_stretch), F.lit(0)).alias("base"))
+        .select(
+            F.col("source").alias("base_source"),
+            F.col("stretch").alias("base_stretch"),
+            F.coalesce(F.sum("size").over(by_stretch), F.lit(0)).alias("base"),
+        )
     )
     within = Window.partitionBy("source", "stretch").orderBy("row_hash", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    same = placed["source"].eqNullSafe(sums["source"]) & (placed["stretch"] == sums["stretch"])
+    same = F.col("source").eqNullSafe(F.col("base_source")) & (F.col("stretch") == F.col("base_stretch"))
     return placed.join(sums, same).select(
-        *(placed[c] for c in documents.columns), (F.col("base") + F.col("within")).alias("start")
+        *documents.columns, (F.col("base") + F.col("within")).alias("start")
     )
 
 

@@ -271,6 +271,18 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
     )
 
 
+def one_of_each_class(documents: DataFrame, least: float = 0.8) -> DataFrame:
+    """``documents`` without all but one text of each near-duplicate class.
+
+    The one with the least ``doc_id`` stays, once if its row is repeated.
+    """
+    classes = duplicate_classes(documents, least)
+    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"))
+    first = materialise(first.withColumnRenamed("doc_id", "first_id").withColumnRenamed("text_hash", "first_hash"), "first")
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.hash("text") == F.col("first_hash"))
+    return documents.join(first, same, "left_semi")
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return duplicate_classes(read_table(spark, tables_dir, "documents")).drop("text_hash")

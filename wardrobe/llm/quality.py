@@ -70,12 +70,12 @@ def cutoffs(measured: DataFrame, reach: float, least: int) -> DataFrame:
             F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in RATES)
         )
 
-    language = merged(["lang"]).where(F.col("n") >= least).select("lang", F.struct(*RATES).alias("by_lang"))
+    language = merged(["lang"]).where(F.col("n") >= least).select(
+        F.col("lang").alias("of_lang"), F.struct(*RATES).alias("by_lang")
+    )
     everywhere = merged([]).select(F.struct(*RATES).alias("overall"))
-    same = sketches["lang"].eqNullSafe(language["lang"])
     chosen = (
-        sketches.join(language, same, "left")
-        .drop(language["lang"])
+        sketches.join(language, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
         .crossJoin(F.broadcast(everywhere))
         .select(
             "lang",
@@ -90,7 +90,9 @@ def cutoffs(measured: DataFrame, reach: float, least: int) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(f"sketch.{name}", F.lit(q)) for q in (0.25, 0.75))
         margin = reach * F.greatest(high - low, F.lit(tolerance))
         limits += [(low - margin).alias(f"{name}_low"), (high + margin).alias(f"{name}_high")]
-    return materialise(chosen.select("lang", "source", *limits), "cutoffs")
+    return materialise(
+        chosen.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *limits), "cutoffs"
+    )
 
 
 def judge_documents(documents: DataFrame, reach: float = 3.0, least: int = 100) -> DataFrame:
@@ -115,12 +117,12 @@ def judge_documents(documents: DataFrame, reach: float = 3.0, least: int = 100)
         measured.where("not base_failed").select("lang", "source", *names), "measures"
     )
     limits = cutoffs(judged, reach, least)
-    same = measured["lang"].eqNullSafe(limits["lang"]) & measured["source"].eqNullSafe(limits["source"])
+    same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     within = F.lit(True)
     for name, (count, per, _) in RATES.items():
         within &= _rate(count, per).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
     return measured.join(limits, same, "left").select(
-        *(measured[c] for c in measured.columns),
+        *measured.columns,
         (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"),
     )
 
