@@ -16,33 +16,30 @@ from pyspark.sql import functions as F
 from wardrobe.llm.storage import materialise, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-PERMUTATION_STEPS = 64
+PERMUTATION_STEPS = 48
 
 
 def permuted(index: Column, size: Column, seed: Column) -> Column:
     """A pseudorandom permutation of 0 to ``size`` - 1, applied to ``index``.
 
-    Invertible steps scramble the next power of two; values that leave the range
-    are scrambled again until they are back in it. Each step has better than
-    even odds, so ``PERMUTATION_STEPS`` leave none outside in practice, and the
-    remainder taken at the end keeps even those in range.
+    An invertible step scrambles the next power of two; values that leave the
+    range are scrambled again until they are back in it. Each step has better
+    than even odds, so ``PERMUTATION_STEPS`` leave none outside in practice, and
+    the remainder keeps even those in range. Two such walks follow each other.
     """
     bits = F.greatest(F.ceil(F.log2(size.cast("double"))).cast("int"), F.lit(1))
     mask = F.pow(F.lit(2.0), bits).cast("long") - 1
     half = F.greatest((bits / 2).cast("int"), F.lit(1))
+    steps = F.sequence(F.lit(1), F.lit(PERMUTATION_STEPS))
 
-    def scramble(x: Column) -> Column:
-        for odd in (0x5D588B65, 0x3C6EF373, 0x2545F491):
-            x = (x.bitwiseAND(F.lit(0x7FFFFFFF)) * odd + x.bitwiseAND(F.lit(-0x80000000)) + seed).bitwiseAND(mask)
-            x = x.bitwiseXOR(F.call_function("shiftright", x, half))
-        return x
+    def walk(at: Column, odd: int) -> Column:
+        def scramble(x: Column) -> Column:
+            x = (x * odd + seed).bitwiseAND(mask)
+            return x.bitwiseXOR(F.call_function("shiftright", x, half))
 
-    walked = F.aggregate(
-        F.sequence(F.lit(1), F.lit(PERMUTATION_STEPS)),
-        scramble(index),
-        lambda at, _: F.when(at < size, at).otherwise(scramble(at)),
-    )
-    return walked % size
+        return F.aggregate(steps, scramble(at), lambda x, _: F.when(x < size, x).otherwise(scramble(x))) % size
+
+    return walk(walk(index, 0xB5297), 0x68E31)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
@@ -125,11 +122,12 @@ def block_uses(targets: DataFrame, most: int, block_words: int, shard_slots: int
     drawn = shards.withColumn("drawn", below(F.col("upper")) - below(F.col("lower")))
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     drawn = drawn.withColumn("first", F.coalesce(F.sum("drawn").over(earlier), F.lit(0))).where("drawn > 0")
-    slot = drawn.withColumn("slot", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("drawn") - 1)))
+    words = targets.agg(F.sum("target")).first()[0] or 0
+    drawn = drawn.repartition(1 + int(words / (20 * shard_slots * block_words)), "source", "shard")
+    columns = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)).alias("key"), "source", "blocks")
+    slot = drawn.select(*columns, F.explode(F.sequence(F.col("first"), F.col("first") + F.col("drawn") - 1)).alias("slot"))
     slot = slot.where(F.col("slot") < most * F.col("blocks"))
-    place = permuted(
-        F.col("slot") % F.col("blocks"), F.col("blocks"), F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30))
-    )
+    place = permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("key"))
     return slot.groupBy("source", place.alias("block")).agg(F.count("*").alias("uses"))
 
 
@@ -171,7 +169,7 @@ def mix_sources(
     )
     uses = block_uses(targets, most, block_words, shard_slots, seed).withColumnRenamed("source", "from")
     taken = (
-        pieces.join(uses.withColumnRenamed("block", "used"), F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("used")))
+        pieces.join(uses.withColumnRenamed("block", "used").hint("merge"), F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("used")))
         .groupBy("source", "start")
         .agg(
             F.sum(F.col("words") * F.col("uses")).alias("taken"),
@@ -183,7 +181,7 @@ def mix_sources(
     same = F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("start") == F.col("taken_start")) & (F.col("size") > 0)
     return (
         laid.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-        .join(taken, same, "left")
+        .join(taken.hint("merge"), same, "left")
         .select(
             "doc_id", "row_hash", "source", "size", "source_size", "target",
             F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "uses",
