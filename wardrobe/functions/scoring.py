@@ -14,12 +14,16 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once for the row, not for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def softmax(logits: Column | str) -> Column:
     """exp(z - max z) / sum exp(z - max z): finite for any finite logits."""
     z = _col(logits)
-    m = F.array_max(z)
-    e = F.transform(z, lambda v: F.exp(v - m))
-    return F.transform(e, lambda v: v / _sum(e))
+    powers = _with(F.array_max(z), lambda m: F.transform(z, lambda v: F.exp(v - m)))
+    return _with(powers, lambda e: _with(_sum(e), lambda s: F.transform(e, lambda v: v / s)))
 
 
 def argmax(values: Column | str) -> Column:

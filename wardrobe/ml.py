@@ -77,15 +77,14 @@ class GarmentClassifier(Estimator, _ClassifierParams):
     batchSize = Param(Params._dummy(), "batchSize", "mini-batch size", TypeConverters.toInt)
     learningRate = Param(Params._dummy(), "learningRate", "Adam step size", TypeConverters.toFloat)
     seed = Param(Params._dummy(), "seed", "initialisation and order seed", TypeConverters.toInt)
-    shards = Param(Params._dummy(), "shards", "training shards (0: by rowsPerShard)", TypeConverters.toInt)
-    rowsPerShard = Param(Params._dummy(), "rowsPerShard", "rows per shard when shards is 0", TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "training shards", TypeConverters.toInt)
     stateDir = Param(Params._dummy(), "stateDir", "folder for resumable state ('' for none)", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=0, rowsPerShard=2_500,
+    def __init__(self, *, epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=8,
                  stateDir="", idCol="image_id", imageCol="image", labelCol="label"):
         super().__init__()
-        self._setDefault(epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=0, rowsPerShard=2_500,
+        self._setDefault(epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=8,
                          stateDir="")
         self._set(**self._input_kwargs)
 
@@ -96,8 +95,7 @@ class GarmentClassifier(Estimator, _ClassifierParams):
             batch_size=g(self.batchSize),
             learning_rate=g(self.learningRate),
             seed=g(self.seed),
-            shards=g(self.shards) or None,
-            rows_per_shard=g(self.rowsPerShard),
+            shards=g(self.shards),
         )
 
     def _fit(self, dataset: DataFrame) -> "GarmentClassifierModel":

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardrobe.functions.pixels import image_problem, normalised_split
-from wardrobe.schemas import CURATED_COLUMNS
+from wardrobe.schemas import CURATED_COLUMNS, GARMENT_IMAGES
 
 RAW_VERSION_COLUMNS = ["split", "label", "image", "source", "file_name", "captured_at", "ingested_at"]
 CURATED_PAYLOAD = ["split", "label", "image", "source", "captured_at", "ingested_at"]
@@ -94,4 +94,4 @@ def write_curated(valid: DataFrame, quarantine: DataFrame, out_dir: str) -> tupl
 
 def read_curated(spark, curated_path: str) -> DataFrame:
     """Read a curated table back in the curated column order."""
-    return spark.read.parquet(curated_path).select(*CURATED_COLUMNS)
+    return spark.read.schema(GARMENT_IMAGES).parquet(curated_path).select(*CURATED_COLUMNS)

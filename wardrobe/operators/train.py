@@ -28,8 +28,9 @@ moments, a size fixed by the network.
 
 from __future__ import annotations
 
+import hashlib
 import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -60,9 +61,7 @@ class TrainConfig:
     beta2: float = 0.999
     epsilon: float = 1e-8
     seed: int = 0
-    shards: int | None = None  # None: one shard per ``rows_per_shard`` rows
-    rows_per_shard: int = 2_500
-    max_shards: int = 1024
+    shards: int = 8  # trained side by side, whatever the number of rows; 1 is sequential Adam
     rounds_per_epoch: int = 1
 
 
@@ -334,32 +333,33 @@ def _average(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-def shard_count(n_rows: int, cfg: TrainConfig) -> int:
-    if cfg.shards:
-        return int(cfg.shards)
-    return max(1, min(cfg.max_shards, math.ceil(n_rows / cfg.rows_per_shard)))
+def prepare_training_rows(spark: SparkSession, train: DataFrame, shards: int) -> DataFrame:
+    """(shard, image_id, label, x = flattened pixels), one shard to a partition.
 
-
-def training_input(spark: SparkSession, train: DataFrame) -> DataFrame:
-    """(image_id, label, x = flattened pixels), checkpointed once so that
-    counting and sharding do not recompute the upstream plan."""
+    Every epoch sorts within partitions and needs no further shuffle. The
+    reliable checkpoint makes every epoch reread the same rows even if an
+    executor is lost.
+    """
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    return train.select("image_id", "label", F.flatten("image").alias("x")).checkpoint(eager=True)
+    sharded = train.select(
+        F.pmod(F.xxhash64("image_id"), F.lit(shards)).cast("int").alias("shard"),
+        "image_id",
+        "label",
+        F.flatten("image").alias("x"),
+    )
+    return sharded.repartitionById(shards, F.col("shard")).checkpoint(eager=True)
 
 
-def prepare_training_rows(spark: SparkSession, rows: DataFrame, shards: int) -> DataFrame:
-    """Shard and repartition the training input, then checkpoint it.
+def run_state_dir(state_dir: str, prepared: DataFrame, cfg: TrainConfig) -> str:
+    """The folder in ``state_dir`` for this configuration and these rows.
 
-    The result keeps its hash partitioning on ``shard``, so the per-epoch
-    sort needs no further shuffle. The reliable checkpoint makes every epoch
-    reread the same rows even if an executor is lost.
+    The number of epochs does not count, so a finished run can be extended.
     """
-    partitions = max(1, min(shards, spark.sparkContext.defaultParallelism * 4))
-    sharded = rows.select(
-        F.pmod(F.xxhash64("image_id"), F.lit(shards)).cast("int").alias("shard"), "image_id", "label", "x"
-    )
-    return sharded.repartition(partitions, "shard").checkpoint(eager=True)
+    rows = prepared.agg(F.count(F.lit(1)), F.sum(F.xxhash64("image_id", "label", "x").cast("decimal(38,0)"))).first()
+    settings = {k: v for k, v in asdict(cfg).items() if k != "epochs"}
+    identity = hashlib.sha256(repr((settings, *rows)).encode()).hexdigest()
+    return f"{state_dir}/run-{identity[:16]}"
 
 
 def _read_state(spark: SparkSession, state_dir: str | None):
@@ -435,15 +435,17 @@ def fit_classifier(
 ) -> TrainResult:
     """Train on (image_id, label, image) rows; resume from ``state_dir``.
 
+    Only a run with the same rows and settings is resumed; any other starts anew.
+
     ``stop_after`` ends the run after that many epochs (a planned stop); the
     state folder then holds everything needed to continue.
     """
-    base = training_input(spark, train)
-    n_rows = base.count()
-    if n_rows == 0:
+    shards = cfg.shards
+    prepared = prepare_training_rows(spark, train, shards)
+    if prepared.isEmpty():
         raise ValueError("empty training set")
-    shards = shard_count(n_rows, cfg)
-    prepared = prepare_training_rows(spark, base, shards)
+    if state_dir:
+        state_dir = run_state_dir(state_dir, prepared, cfg)
 
     resumed = _read_state(spark, state_dir)
     if resumed:

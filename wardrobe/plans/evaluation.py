@@ -242,7 +242,8 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("usable"), F.dense_rank().over(Window.orderBy(F.col("accuracy").desc_nulls_last()))
     )
     joined = checks.join(metrics, "model_id", "left")
-    return joined.select("model_id", "usable", "n", "loss", "accuracy", rank.cast("int").alias("rank"))
+    n = F.when(F.col("usable"), F.coalesce("n", F.lit(0))).alias("n")
+    return joined.select("model_id", "usable", n, "loss", "accuracy", rank.cast("int").alias("rank"))
 
 
 def accuracy_by_source(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:

@@ -2,8 +2,8 @@
 prediction tables, result text, and the handling of prediction requests.
 
 Each job writes under a folder it is given; the ``(spark, tables_dir)``
-entry points use a folder named for the job under the session's shared
-checkpoint space, so a rerun overwrites the previous output.
+entry points use a new folder under the session's shared checkpoint space for
+each run, so earlier results stay readable.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from wardrobe.operators import forward
 from wardrobe.operators.model import DenseModel, load_model, model_checks
 from wardrobe.plans.common import curated, raw_images
 from wardrobe.operators.positions import dense_positions
-from wardrobe.session import ensure_checkpoint_dir, work_dir
+from wardrobe.session import ensure_checkpoint_dir, fresh_work_dir
 from wardrobe.sources import holdout as ho
 from wardrobe.sources import model_store, reports
 from wardrobe.sources.tables import read_model_weights, read_prediction_runs
@@ -30,7 +30,7 @@ from wardrobe.sources.tables import read_model_weights, read_prediction_runs
 def load_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curate raw images into a split-partitioned table plus a quarantine
     table (both overwritten), and return the curated table as read back."""
-    out_dir = out_dir or work_dir(spark, "load_images")
+    out_dir = out_dir or fresh_work_dir(spark, "load_images")
     # Both tables come from one curation pass, kept for the two writes.
     checked = cur.checked_latest(raw_images(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -42,7 +42,7 @@ def load_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def holdout_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Build the holdout, write it (overwriting) and read it back by path."""
-    path = path or work_dir(spark, "holdout")
+    path = path or fresh_work_dir(spark, "holdout")
     ho.write_holdout(ho.build_holdout(spark, curated(spark, tables_dir, ["image"])), path)
     return ho.read_holdout(spark, path)
 
@@ -118,7 +118,7 @@ def score_holdout(spark: SparkSession, holdout: DataFrame, model: DenseModel, ra
 
 def score_holdout_job(spark: SparkSession, tables_dir: str, model_id=1, out_dir: str | None = None) -> DataFrame:
     """Score every holdout row with a saved model into a predictions table."""
-    out_dir = out_dir or work_dir(spark, "score_holdout_job")
+    out_dir = out_dir or fresh_work_dir(spark, "score_holdout_job")
     model = load_model(read_model_weights(spark, tables_dir), model_id)
     holdout = holdout_table(spark, tables_dir, f"{out_dir}/holdout")
     path = f"{out_dir}/predictions"
@@ -127,7 +127,7 @@ def score_holdout_job(spark: SparkSession, tables_dir: str, model_id=1, out_dir:
 
 
 def misclassified_examples(spark: SparkSession, tables_dir: str, model_id=2) -> DataFrame:
-    preds = score_holdout_job(spark, tables_dir, model_id, work_dir(spark, "misclassified_examples"))
+    preds = score_holdout_job(spark, tables_dir, model_id, fresh_work_dir(spark, "misclassified_examples"))
     return preds.where(F.col("prediction") != F.col("label")).select(
         "image_id", "row_idx", "label", "prediction", "confidence", "line"
     )
@@ -135,7 +135,7 @@ def misclassified_examples(spark: SparkSession, tables_dir: str, model_id=2) ->
 
 def report_io(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
     """Write every holdout result line as text (overwriting), read it back."""
-    base = work_dir(spark, "report_io")
+    base = fresh_work_dir(spark, "report_io")
     preds = score_holdout_job(spark, tables_dir, model_id, base)
     path = reports.write_lines(preds, f"{base}/lines")
     return reports.read_lines(spark, path)
@@ -143,7 +143,7 @@ def report_io(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
 
 def model_io(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
     """Save one model's units to a folder (overwriting) and reload them."""
-    path = work_dir(spark, "model_io", f"model-{model_id}")
+    path = fresh_work_dir(spark, "model_io")
     units = read_model_weights(spark, tables_dir).where(F.col("model_id") == F.lit(model_id))
     model_store.save_units(spark, units.drop("model_id"), path, model_id)
     return model_store.load_units(spark, path)
@@ -169,7 +169,7 @@ def predict_from_files(spark: SparkSession, model_path: str, holdout_path: str,
 
 def predict_job(spark: SparkSession, tables_dir: str, model_id=1, image_number=0) -> DataFrame:
     """Save the model and the holdout, then predict one position from them."""
-    base = work_dir(spark, "predict_job")
+    base = fresh_work_dir(spark, "predict_job")
     units = read_model_weights(spark, tables_dir).where(F.col("model_id") == F.lit(model_id))
     model_store.save_units(spark, units.drop("model_id"), f"{base}/model", model_id)
     holdout_table(spark, tables_dir, f"{base}/holdout")
@@ -235,7 +235,7 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, t
 
 
 def run_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "run_prediction_requests")
+    base = fresh_work_dir(spark, "run_prediction_requests")
     test, positions = request_inputs(spark, tables_dir)
     results = resolve_requests(
         spark, read_prediction_runs(spark, tables_dir), read_model_weights(spark, tables_dir), test, positions

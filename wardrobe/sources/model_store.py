@@ -31,9 +31,10 @@ def save_units(spark: SparkSession, units: DataFrame, path: str, model_id=None)
     ``units`` has the saved layout (layer, unit, activation, bias, weights);
     exact repeated rows count once. An unusable model is refused.
     """
-    distinct = units.select(*schemas.SAVED_UNIT.fieldNames()).dropDuplicates()
-    ensure_usable(distinct.withColumn("model_id", F.lit(0).cast("long")), 0)
-    distinct.coalesce(1).write.mode("overwrite").parquet(_units(path))
+    units = units.select(*schemas.SAVED_UNIT.fieldNames())
+    ensure_usable(units.dropDuplicates().withColumn("model_id", F.lit(0).cast("long")), 0)
+    # Comparing values turns -0.0 into 0.0; a usable model has one row for each of these.
+    units.dropDuplicates(["layer", "unit"]).coalesce(1).write.mode("overwrite").parquet(_units(path))
     meta = {"format": FORMAT, "model_id": model_id, "inputs": 784, "hidden": 128, "classes": 10}
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
         "overwrite"
