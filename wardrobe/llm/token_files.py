@@ -2,7 +2,8 @@
 
 A folder holds, for each part in ascending document order:
 
-* ``part-NNNNN.tokens``: all ids, little-endian unsigned 32-bit integers,
+* ``part-NNNNN.tokens``: all ids, little-endian unsigned integers of 16 bits if
+  the vocabulary allows, else of 32 bits,
 * ``part-NNNNN.offsets``: where each document starts, then the part's length,
   as little-endian unsigned 64-bit counts of ids before it in the whole corpus,
 * ``part-NNNNN.docs``: the documents' ids, little-endian signed 64-bit.
@@ -23,6 +24,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wardrobe.llm.encoding import encoded, encoder
 from wardrobe.llm.storage import file_system, published_file, read_table
@@ -33,7 +35,7 @@ TOKEN_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 NO_ID = np.iinfo(np.int64).min
 
 
-def _write_part(folder: str, tokenizer_path: str, end_id: int, words_apart: bool):
+def _write_part(folder: str, tokenizer_path: str, end_id: int, words_apart: bool, id_type: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         doc_ids, sizes = [], []
@@ -41,7 +43,7 @@ def _write_part(folder: str, tokenizer_path: str, end_id: int, words_apart: bool
             for batch in batches:
                 doc_ids.append(pc.fill_null(batch.column("doc_id"), NO_ID).to_numpy())
                 for _, tokens, counts in encoded(batch.column("text"), encoder(tokenizer_path, words_apart)):
-                    out.write(np.insert(tokens, np.cumsum(counts), end_id).astype("<u4").tobytes())
+                    out.write(np.insert(tokens, np.cumsum(counts), end_id).astype(id_type).tobytes())
                     sizes.append(counts + 1)
         sizes = np.concatenate([np.zeros(0, np.int64), *sizes])
         with published_file(f"{folder}/part-{part:05d}.docs") as out:
@@ -85,18 +87,19 @@ def write_tokens(
     ids in order of their texts. A null or empty text gives the end id alone.
     Set ``words_apart`` for a tokenizer that drops white space and encodes each
     word by itself; every distinct word is then encoded only once. ``tokenizer_path`` names a file of the tokenizers library that every
-    worker can read. Returns ``part, base, n_docs, n_tokens`` for each part.
+    worker can read. Returns ``part, base, n_docs, n_tokens, id_bytes`` for each part.
     """
     spark = documents.sparkSession
     ship_package(spark)
+    id_bytes = 2 if max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     placed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     placed = placed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    written = placed.mapInArrow(_write_part(folder, tokenizer_path, end_id, words_apart), PARTS_SCHEMA).collect()
+    written = placed.mapInArrow(_write_part(folder, tokenizer_path, end_id, words_apart, f"<u{id_bytes}"), PARTS_SCHEMA).collect()
     rows, base = [], 0
     for part in sorted(written):  # one row for each file, not for each document
-        rows.append((part.part, base, part.n_docs, part.n_tokens))
+        rows.append((part.part, base, part.n_docs, part.n_tokens, id_bytes))
         base += part.n_tokens
-    schema = "part long, base long, n_docs long, n_tokens long"
+    schema = "part long, base long, n_docs long, n_tokens long, id_bytes int"
     parts = spark.createDataFrame(rows, schema)
     if rows:
         parts = parts.repartition(len(rows), "part")
@@ -107,15 +110,15 @@ def write_tokens(
 def _read_part(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch.column("part").to_pylist():
+            for part, id_bytes in zip(*(batch.column(n).to_pylist() for n in ("part", "id_bytes")), strict=True):
                 name = f"{folder}/part-{part:05d}"
                 doc_ids, offsets, tokens = (
-                    _read(f"{name}.{kind}", dtype) for kind, dtype in (("docs", "<i8"), ("offsets", "<u8"), ("tokens", "<u4"))
+                    _read(f"{name}.{kind}", dtype) for kind, dtype in (("docs", "<i8"), ("offsets", "<u8"), ("tokens", f"<u{id_bytes}"))
                 )
                 for i in range(0, len(doc_ids), 10_000):
                     at = offsets[i : i + 10_001].astype(np.int64)
                     local = at - int(offsets[0])
-                    crc = [zlib.crc32(tokens[a:b].tobytes()) for a, b in zip(local, local[1:], strict=False)]
+                    crc = [zlib.crc32(tokens[a:b].astype("<u4").tobytes()) for a, b in zip(local, local[1:], strict=False)]
                     ids = np.array(doc_ids[i : i + 10_000])
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -132,7 +135,7 @@ def _read_part(folder: str):
 
 def read_token_index(parts: DataFrame, folder: str) -> DataFrame:
     """Per document: where its ids start in the corpus, how many, and their checksum."""
-    return parts.select("part").mapInArrow(_read_part(folder), TOKEN_SCHEMA)
+    return parts.select("part", "id_bytes").mapInArrow(_read_part(folder), TOKEN_SCHEMA)
 
 
 def tokenised_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
