@@ -212,10 +212,12 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
         used = F.filter("mixed_uses", lambda use: use["uses"] >= turn)
         return F.flatten(F.transform(used, lambda use: F.slice(words, (use["at"] + 1).cast("int"), use["words"].cast("int"))))
 
-    text = F.array_join(F.flatten(F.transform(rounds, lambda turn: stretch(turn, F.col("words")))), " ")
+    def joined(words: Column) -> Column:
+        return F.array_join(F.flatten(F.transform(rounds, lambda turn: stretch(turn, words))), " ")
+
+    text = F.transform(F.array(words), joined)[0]  # splits each text once, not for every stretch
     return (
         own.join(mix, same)
-        .withColumn("words", words)
         .select(*((text if c == "text" else F.col("own")[c]).alias(c) for c in documents.columns))
     )
 
