@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from wardrobe.session import ship_package
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
+NAMES = [column.split()[0] for column in MEASURES.split(", ")]
 
 #: Rate: (count, per, tolerance). The tolerance is the least width that the
 #: usual range of a rate is taken to have, so that groups whose documents are
@@ -46,7 +46,7 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 
 def _measure_all(text: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(measure, text), columns=[x.split()[0] for x in MEASURES.split(", ")])
+    return pd.DataFrame(map(measure, text), columns=NAMES)
 
 
 def _rate(count: str, per: str) -> Column:
@@ -95,6 +95,32 @@ def cutoffs(measured: DataFrame, reach: float, least: int) -> DataFrame:
     )
 
 
+def measured_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with the counts of ``MEASURES`` and ``base_failed``."""
+    ship_package(documents.sparkSession)
+    own = documents.drop(*NAMES, "base_failed", "kept")
+    fails = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    measures = F.pandas_udf(_measure_all, MEASURES)("text").alias("measured")
+    return own.select("*", measures).select(*own.columns, "measured.*").withColumn("base_failed", fails)
+
+
+def judge_measured(measured: DataFrame, reach: float = 3.0, least: int = 100) -> DataFrame:
+    """``measured`` with ``kept``, the verdict that ``judge_documents`` describes.
+
+    The rows are written once, since both the cutoffs and the verdicts need them.
+    """
+    measured = materialise(measured, "measures")
+    limits = cutoffs(measured.where("not base_failed"), reach, least)
+    same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
+    within = F.lit(True)
+    for name, (count, per, _) in RATES.items():
+        within &= _rate(count, per).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+    return measured.join(limits, same, "left").select(
+        *measured.columns,
+        (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"),
+    )
+
+
 def judge_documents(documents: DataFrame, reach: float = 3.0, least: int = 100) -> DataFrame:
     """``documents`` with their measures, ``base_failed`` and ``kept``.
 
@@ -106,30 +132,13 @@ def judge_documents(documents: DataFrame, reach: float = 3.0, least: int = 100)
     are judged alike. Other columns pass through, save those named like a
     measure, which are replaced.
     """
-    ship_package(documents.sparkSession)
-    names = [x.split()[0] for x in MEASURES.split(", ")]
-    fails = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    own = documents.drop(*names, "base_failed", "kept")
-    measured = (
-        own.withColumn("measured", F.pandas_udf(_measure_all, MEASURES)("text")).select(*own.columns, "measured.*").withColumn("base_failed", fails)
-    )
-    judged = materialise(
-        measured.where("not base_failed").select("lang", "source", *names), "measures"
-    )
-    limits = cutoffs(judged, reach, least)
-    same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
-    within = F.lit(True)
-    for name, (count, per, _) in RATES.items():
-        within &= _rate(count, per).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
-    return measured.join(limits, same, "left").select(
-        *measured.columns,
-        (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"),
-    )
+    return judge_measured(measured_documents(documents), reach, least)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    return judge_documents(documents).select(
+    measured = measured_documents(read_table(spark, tables_dir, "documents"))
+    narrow = measured.select("doc_id", "lang", "source", *NAMES, "base_failed")
+    return judge_measured(narrow).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
