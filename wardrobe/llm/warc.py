@@ -232,6 +232,8 @@ def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row for each page in the WARC files, whose segments may lie in different files.
 
     Segments are grouped by the record that they continue and joined in order.
+    Records in one piece are read where they lie, so the files are read twice
+    but only segments are shuffled.
     ``complete`` is false, and ``payload`` null, if one is missing, the length or
     digest is not as stated, or the chunked framing is broken. Revisits have no
     payload but state its size and digest.
@@ -240,14 +242,11 @@ def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
     files = spark.createDataFrame([(path,) for path in paths], "path string")
     if paths:
         files = files.repartition(len(paths), "path")
-    segment = F.struct("segment", "total_length", "record_type", "refers_to", "payload_digest", "block")
-    return (
-        files.mapInArrow(_parse, RECORD_SCHEMA)
-        .groupBy("origin")
-        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
-        .select(F.transform("segments", lambda x: x.withField("origin", F.col("origin"))).alias("segments"))
-        .mapInArrow(_reassemble, PAGE_SCHEMA)
-    )
+    segment = F.struct("segment", "total_length", "record_type", "refers_to", "payload_digest", "block", "origin")
+    found = files.mapInArrow(_parse, RECORD_SCHEMA)
+    whole = found.where("segment = 0").select(F.array(segment).alias("segments"))
+    joined = found.where("segment > 0").groupBy("origin").agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+    return whole.union(joined.select("segments")).mapInArrow(_reassemble, PAGE_SCHEMA)
 
 
 def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
