@@ -55,11 +55,18 @@ def test_near_duplicates_equal_brute_force(spark, scratch):
     }
     want = brute_force(rows)
     assert len(want) >= 6
-    # Blank frames have no informative row: the near-blank pair is the one
-    # kind of pair the blocking cannot see, and it is the only one missed.
-    missed = want - got
-    assert got <= want
-    assert all(p[2] == 1 and p[3] == 2 for p in missed)
+    assert any(p[2] == 1 and p[3] == 2 for p in want)  # the near-blank frame and the blank ones
+    assert got == want
+
+
+def test_near_duplicates_with_a_row_common_to_all_images(spark, scratch):
+    rows = planted_rows()
+    for row in rows:
+        row["image"] = [list(range(28)), *row["image"][1:]]
+    synthetic.write_images(scratch, rows)
+    pairs = duplicates.near_duplicate_images(spark, scratch)
+    got = [(r["image_id_a"], r["image_id_b"], r["n_diff"], r["max_diff"], r["same_label"]) for r in pairs.collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_force(rows)
 
 
 def test_exact_duplicates_group_copies(spark, scratch):

@@ -77,6 +77,7 @@ def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MAX_PIXEL_DIFF = 3
+PIXELS = 28 * 28
 
 
 def near_duplicate_pairs(valid: DataFrame, max_diff: int = MAX_PIXEL_DIFF) -> DataFrame:
@@ -86,10 +87,15 @@ def near_duplicate_pairs(valid: DataFrame, max_diff: int = MAX_PIXEL_DIFF) -> Da
     Blocking: a touched-up copy changes few pixels, so it leaves most image
     rows byte-identical. Candidates are pairs of distinct pixel grids that
     share an identical, non-constant image row; constant rows (background)
-    are not used as keys, so blank regions never form a block. Exact copies
-    are first collapsed to one grid, so repeated uploads never multiply the
-    candidates. Every candidate is then verified exactly, and grids are
-    expanded back to their image ids.
+    are not used as keys, so blank regions never form a block. Nearly blank
+    grids, which may have no other row, get one more key.
+
+    The pixel sums of a pair differ by at most ``784 * max_diff``. Every key
+    therefore carries a bucket of that width and is repeated for the next
+    bucket, which splits a row common to very many grids and loses no pair.
+    Exact copies are first collapsed to one grid, so repeated uploads never
+    multiply the candidates. Every candidate is then verified exactly, and
+    grids are expanded back to their image ids.
     """
     # A 128-bit fingerprint names each distinct grid; blocks carry only it.
     images = valid.select(
@@ -99,14 +105,28 @@ def near_duplicate_pairs(valid: DataFrame, max_diff: int = MAX_PIXEL_DIFF) -> Da
     ).select("*", F.xxhash64("grid").alias("fp1"), F.xxhash64(F.lit(7), "grid").alias("fp2"))
     grids = images.select("fp1", "fp2", "grid").dropDuplicates(["fp1", "fp2"])
     row_of = F.transform(F.sequence(F.lit(0), F.lit(27)), lambda r: F.slice("grid", r * 28 + 1, 28))
-    rows = grids.select("fp1", "fp2", F.posexplode(row_of).alias("r", "row")).where(
-        F.array_min("row") != F.array_max("row")
+    uneven = F.filter(
+        F.transform(row_of, lambda row, r: F.struct(r.alias("r"), row.alias("row"))),
+        lambda x: F.array_min(x["row"]) != F.array_max(x["row"]),
     )
-    a = rows.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), "r", "row")
-    b = rows.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), "r", "row")
+    row_keys = F.transform(uneven, lambda x: F.xxhash64(x["r"], x["row"]))
+    # A partner of a constant grid has a pixel range of at most 2 * max_diff.
+    nearly_blank = F.array_max("grid") - F.array_min("grid") <= 2 * max_diff
+    total = F.aggregate("grid", F.lit(0), lambda acc, pixel: acc + pixel)
+    most = PIXELS * max_diff
+    keyed = grids.select(
+        "fp1",
+        "fp2",
+        total.alias("total"),
+        F.explode(F.when(nearly_blank, F.array_append(row_keys, F.lit(0))).otherwise(row_keys)).alias("row_key"),
+    )
+    bucket = F.floor(F.col("total") / (most + 1))
+    blocks = keyed.select("fp1", "fp2", "total", "row_key", F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
+    a = blocks.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), F.col("total").alias("ta"), "row_key", "bucket")
+    b = blocks.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), F.col("total").alias("tb"), "row_key", "bucket")
     candidates = (
-        a.join(b, ["r", "row"])
-        .where(F.struct("a1", "a2") < F.struct("b1", "b2"))
+        a.join(b, ["row_key", "bucket"])
+        .where((F.struct("a1", "a2") < F.struct("b1", "b2")) & (F.abs(F.col("ta") - F.col("tb")) <= most))
         .select("a1", "a2", "b1", "b2")
         .distinct()
     )
