@@ -135,19 +135,19 @@ def confusion_matrix(spark: SparkSession, tables_dir: str, model_id=1) -> DataFr
 
 
 def per_class_metrics(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
-    scored = scored_holdout(spark, tables_dir, model_id).select("label", "prediction")
-    by_label = scored.groupBy("label").agg(
-        F.count(F.lit(1)).alias("support"),
-        F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("true_positives"),
+    # At most 100 cells; each counts for its true and for its predicted class.
+    cells = confusion_matrix(spark, tables_dir, model_id)
+    none, hit = F.lit(0).cast("long"), F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)
+    sides = F.array(
+        F.struct(F.col("label"), F.col("n").alias("support"), none.alias("predicted"), hit.alias("true_positives")),
+        F.struct(F.col("prediction").alias("label"), none.alias("support"), F.col("n").alias("predicted"),
+                 none.alias("true_positives")),
     )
-    by_pred = scored.groupBy(F.col("prediction").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
-    # Ten dictionary rows drive the result, so every class is present.
-    m = (
-        class_dictionary(spark)
-        .join(by_label, "label", "left")
-        .join(by_pred, "label", "left")
-        .fillna(0, ["support", "true_positives", "predicted"])
+    counts = cells.select(F.inline(sides)).groupBy("label").agg(
+        *[F.sum(c).alias(c) for c in ("support", "predicted", "true_positives")]
     )
+    # Ten dictionary rows drive the result, so every class is present.
+    m = class_dictionary(spark).join(counts, "label", "left").fillna(0, ["support", "true_positives", "predicted"])
     tp = F.col("true_positives")
     precision = F.when(F.col("predicted") > 0, tp / F.col("predicted"))
     recall = F.when(F.col("support") > 0, tp / F.col("support"))

@@ -8,7 +8,6 @@ each run, so earlier results stay readable.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from wardrobe.functions.scoring import argmax, confidence, result_line, softmax
 from wardrobe.operators import curate as cur
 from wardrobe.operators import forward
 from wardrobe.operators.model import DenseModel, load_model, model_checks
-from wardrobe.plans.common import curated, raw_images
+from wardrobe.plans.common import curated, curated_images_of, quarantine
 from wardrobe.operators.positions import dense_positions
 from wardrobe.session import ensure_checkpoint_dir, fresh_work_dir
 from wardrobe.sources import holdout as ho
@@ -27,16 +26,15 @@ from wardrobe.sources import model_store, reports
 from wardrobe.sources.tables import read_model_weights, read_prediction_runs
 
 
+SALTS = 16
+
+
 def load_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curate raw images into a split-partitioned table plus a quarantine
     table (both overwritten), and return the curated table as read back."""
     out_dir = out_dir or fresh_work_dir(spark, "load_images")
-    # Both tables come from one curation pass, kept for the two writes.
-    checked = cur.checked_latest(raw_images(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        curated_path, _ = cur.write_curated(cur.valid_images(checked), cur.quarantined_images(checked), out_dir)
-    finally:
-        checked.unpersist()
+    # The quarantine has no pixels, so a narrow second pass is cheaper than keeping every image.
+    curated_path, _ = cur.write_curated(curated(spark, tables_dir), quarantine(spark, tables_dir), out_dir)
     return cur.read_curated(spark, curated_path)
 
 
@@ -66,14 +64,18 @@ def request_inputs(spark: SparkSession, tables_dir: str):
     return test, dense_positions(spark, test, "image_id")
 
 
+def holdout_size(spark: SparkSession, tables_dir: str) -> int:
+    return cur.select_split(curated(spark, tables_dir, []), "test").count()
+
+
 def example_at(spark: SparkSession, tables_dir: str, positions=("0", -1, 3)) -> DataFrame:
     """Holdout rows at given positions; negative ones count from the end.
 
-    Positions are those of the holdout table, computed on ids alone; only
-    the requested rows are read and scaled. An unparsable or out-of-range
-    position raises IndexError.
+    Positions are those of the holdout table, computed on ids alone; pixels
+    are curated and scaled only for the requested rows. An unparsable or
+    out-of-range position raises IndexError.
     """
-    test, index = request_inputs(spark, tables_dir)
+    index = dense_positions(spark, cur.select_split(curated(spark, tables_dir, []), "test"), "image_id")
     n = index.count()
     requests = []
     for p in positions:
@@ -84,7 +86,7 @@ def example_at(spark: SparkSession, tables_dir: str, positions=("0", -1, 3)) ->
         requests.append((value, resolved))
     # The request list is a parameter of the call, so it is small.
     wanted = F.broadcast(spark.createDataFrame(requests, "position bigint, row_idx bigint")).join(index, "row_idx")
-    return wanted.join(test, "image_id").select(
+    return F.broadcast(wanted).join(curated_images_of(spark, tables_dir, wanted), "image_id").select(
         "position", "row_idx", "image_id", "label", scale_image("image").alias("image")
     )
 
@@ -176,16 +178,8 @@ def predict_job(spark: SparkSession, tables_dir: str, model_id=1, image_number=0
     return predict_from_files(spark, f"{base}/model", f"{base}/holdout", image_number, base)
 
 
-def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, test: DataFrame,
-                     positions: DataFrame) -> DataFrame:
-    """Status, position, image_id and line of each distinct run.
-
-    Requests repeat the same (model, position) heavily, so each distinct
-    pair is scored once and joined back; the scoring side then has one row
-    per key and a hot position never multiplies work. Only the images at
-    requested positions are read for scoring.
-    """
-    n = positions.count()
+def assess_requests(runs: DataFrame, weights: DataFrame, n: int) -> DataFrame:
+    """Each distinct run with its ``status`` and resolved position ``_pos`` in a holdout of ``n`` rows."""
     distinct_runs = runs.dropDuplicates(["run_id"])
     checks = model_checks(weights).select("model_id", "usable")
     ok_num, value = parse_position("image_number")
@@ -197,18 +191,31 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, t
         .otherwise(F.lit("ok"))
     )
     # One row per saved model: small by construction.
-    assessed = (
+    return (
         distinct_runs.join(F.broadcast(checks), "model_id", "left")
         .withColumn("_pos", resolved)
         .withColumn("status", status)
     )
+
+
+def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, test: DataFrame,
+                     positions: DataFrame) -> DataFrame:
+    """Status, position, image_id and line of each distinct run.
+
+    Requests repeat the same (model, position) heavily, so each distinct
+    pair is scored once and joined back; the scoring side then has one row
+    per key and a hot position never multiplies work. Salts spread the runs
+    of a hot position over ``SALTS`` tasks, and failed runs skip the join.
+    Only the images at requested positions are read for scoring.
+    """
+    assessed = assess_requests(runs, weights, positions.count())
     wanted = (
         assessed.where(F.col("status") == "ok")
         .select("model_id", F.col("_pos").alias("row_idx"))
         .distinct()
         .join(positions, "row_idx")
     )
-    usable_ids = [r["model_id"] for r in checks.where("usable").collect()]
+    usable_ids = [r["model_id"] for r in model_checks(weights).where("usable").select("model_id").collect()]
     scored = None
     for mid in sorted(usable_ids):
         model = load_model(weights, mid, checked=True)
@@ -219,19 +226,17 @@ def resolve_requests(spark: SparkSession, runs: DataFrame, weights: DataFrame, t
         scored = s if scored is None else scored.unionByName(s)
     if scored is None:
         scored = spark.createDataFrame([], "model_id bigint, row_idx bigint, image_id bigint, line string")
-    is_ok = F.col("status") == "ok"
-    out = assessed.join(
-        scored.withColumnRenamed("row_idx", "_pos"), ["model_id", "_pos"], "left"
-    )
-    return out.select(
-        "run_id",
-        "model_id",
-        "status",
-        F.when(is_ok, F.col("_pos")).cast("long").alias("position"),
-        F.when(is_ok, F.col("image_id")).alias("image_id"),
-        F.when(is_ok, F.col("line")).alias("line"),
-        "requester",
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    lines = scored.withColumnRenamed("row_idx", "_pos").select("*", salts)
+    done = (
+        assessed.where(F.col("status") == "ok")
+        .withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.lit(SALTS)).cast("int"))
+        .join(lines, ["model_id", "_pos", "_salt"])
+        .select("run_id", "model_id", "status", F.col("_pos").cast("long").alias("position"), "image_id", "line",
+                "requester")
     )
+    failed = assessed.where(F.col("status") != "ok").select("run_id", "model_id", "status", "requester")
+    return done.unionByName(failed, allowMissingColumns=True)
 
 
 def run_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,9 +251,9 @@ def run_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    test, positions = request_inputs(spark, tables_dir)
-    results = resolve_requests(
-        spark, read_prediction_runs(spark, tables_dir), read_model_weights(spark, tables_dir), test, positions
+    """Outcomes per requester; they need only the size of the holdout, so nothing is scored."""
+    results = assess_requests(
+        read_prediction_runs(spark, tables_dir), read_model_weights(spark, tables_dir), holdout_size(spark, tables_dir)
     )
 
     def n_status(s: str) -> F.Column:
@@ -260,5 +265,5 @@ def prediction_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         n_status("bad_model"),
         n_status("bad_number"),
         n_status("out_of_range"),
-        F.count(F.when((F.col("status") == "ok") & (F.col("position") == 0), 1)).alias("n_first"),
+        F.count(F.when((F.col("status") == "ok") & (F.col("_pos") == 0), 1)).alias("n_first"),
     )

@@ -23,7 +23,7 @@ from wardrobe.functions.pixels import (
 )
 from wardrobe.functions.times import utc_month
 from wardrobe.operators import curate as cur
-from wardrobe.plans.common import checked_versions, curated, quarantine, raw_images
+from wardrobe.plans.common import checked_versions, curated, curated_images_of, quarantine, raw_images
 
 HOUR_MICROS = 3_600_000_000
 LATE_HOURS = 24
@@ -107,12 +107,8 @@ def pixel_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 25, columns: int = 5) -> DataFrame:
     """First n training images by image_id, scaled, with their grid cell."""
-    first = (
-        cur.select_split(curated(spark, tables_dir, ["image"]), "train")
-        .select("image_id", "label", "image")
-        .orderBy("image_id")
-        .limit(n)
-    )
+    ids = cur.select_split(curated(spark, tables_dir, []), "train").select("image_id").orderBy("image_id").limit(n)
+    first = curated_images_of(spark, tables_dir, ids)
     pos = (F.row_number().over(Window.orderBy("image_id")) - 1).cast("int")
     return first.withColumn("pos", pos).select(
         "pos",

@@ -89,10 +89,19 @@ def resume_training(spark: SparkSession, tables_dir: str, seed: int = 0, stop_af
     return spark.createDataFrame(rows, HISTORY_SCHEMA + ", resumed boolean")
 
 
-def distributed_fit_agreement(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int = 8) -> DataFrame:
+def distributed_fit_agreement(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int = 8,
+                              training_images: int = 60_000) -> DataFrame:
     """Train once sequentially (one shard) and once across ``shards`` workers
-    from the same seed; compare held-out loss and accuracy."""
+    from the same seed; compare loss and accuracy on the whole holdout.
+
+    The sequential run is a single task, so both runs learn from the same
+    sample of about ``training_images`` images, or from all if there are fewer.
+    """
     train = training_rows(spark, tables_dir)
+    available = cur.select_split(curated(spark, tables_dir, []), "train").count()
+    if available > training_images:
+        drawn = F.pmod(F.xxhash64("image_id"), F.lit(available)) < training_images
+        train = train.where(drawn)
     holdout = holdout_table(spark, tables_dir, fresh_work_dir(spark, "distributed_fit_agreement"))
     rows = []
     for mode, k in (("sequential", 1), ("distributed", shards)):
