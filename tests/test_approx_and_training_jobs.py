@@ -92,3 +92,17 @@ def test_distributed_fit_agreement_reports_both_runs(spark, sf001):
     # Shards of about 500 rows each: both runs meet the accuracy bar and agree.
     assert seq["accuracy"] >= 0.8 and dist["accuracy"] >= 0.8
     assert abs(dist["accuracy_delta"]) <= 0.02
+
+
+def test_fit_agreement_trains_on_a_bounded_sample_and_the_whole_holdout(spark, sf0001, monkeypatch):
+    counts = []
+    real_fit = training.fit_classifier
+
+    def counted(session, rows, cfg, **options):
+        counts.append(rows.count())
+        return real_fit(session, rows, cfg, **options)
+
+    monkeypatch.setattr(training, "fit_classifier", counted)
+    rows = training.distributed_fit_agreement(spark, sf0001, shards=2, training_images=60).collect()
+    assert counts[0] == counts[1] and 30 <= counts[0] <= 90
+    assert {r["n"] for r in rows} == {jobs.holdout_size(spark, sf0001)}
