@@ -81,6 +81,20 @@ def test_leaks(spark, docs, none):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_leaks_with_scattered_edits(spark, copies):
+    """Made up: an item of 40 words of which four are changed, in one document or in many."""
+    item = [f"word{i}" for i in range(40)]
+    edited = [f"other{i}" if i in (5, 14, 23, 32) else word for i, word in enumerate(item)]
+    leak = f"{prose(1)} {' '.join(edited)} {prose(2)}"
+    rows = [(i, leak if i < copies else prose(i)) for i in range(1000)]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"),
+    ).collect()
+    assert sorted((r.doc_id, r.score) for r in found) == [(i, 0.85) for i in range(copies)]
+
+
 def test_licence_notices(docs, none):
     assert [(r.doc_id, r.paragraph, r.licence) for r in licences.find_notices(docs).collect()] == [(43, 1, "MIT")]
     assert licences.find_notices(none).count() == 0

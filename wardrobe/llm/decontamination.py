@@ -1,14 +1,14 @@
 """Find benchmark items in training documents, also where words were changed.
 
-Word sequences of an item that are rare in the corpus are its seeds. Where a
-document holds a seed, Smith-Waterman alignment scores the passage around it
-against the whole item.
+All runs of three words of an item are its seeds, common or not. Where a
+document holds one, Smith-Waterman alignment scores the passage around it against
+the whole item, unless they share too few words for a sufficient score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -63,16 +63,6 @@ class Items:
         ids = table.column("item_id").to_numpy()
         return cls(ids, words, first, last, codes[order], item[order], (at - first[item])[order])
 
-    def rare(self, counts: dict[int, int], usual: float, least: int) -> Items:
-        """Keep seeds in at most ``usual`` documents, and the ``least`` rarest of each item."""
-        found = np.array([counts.get(x, 0) for x in self.seeds.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((found, self.item))
-        item = self.item[order]
-        rank = np.arange(len(item)) - np.searchsorted(item, item)
-        kept = np.zeros(len(item), bool)
-        kept[order] = (found[order] <= usual) | (rank < least)
-        return replace(self, seeds=self.seeds[kept], item=self.item[kept], place=self.place[kept])
-
     def finder(self):
         """A function that gives the places of known seeds among codes."""
         low = np.zeros(1 << FILTER_BITS, bool)
@@ -106,33 +96,28 @@ def alignment_scores(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
-def _count_seeds(shared):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total = shared.value, {}
-        find = items.finder()
-        for batch in batches:
-            _, starts, ends = text_bytes(batch.column("text"))
-            for part in row_slices(ends - starts, 4 * BLOCK_SYMBOLS):
-                codes, row, _ = sequences(*lowered_words(batch.column("text")[part]))
-                hits = find(codes)
-                pairs = np.unique(np.stack([codes[hits], row[hits].astype(np.uint64)]), axis=1)[0]
-                for code, n in zip(*np.unique(pairs, return_counts=True), strict=True):
-                    total[int(code.view(np.int64))] = total.get(int(code.view(np.int64)), 0) + int(n)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], names=["seed", "n"]
-        )
+def shared_words(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """At least as many words as each row of ``items`` has in common with the same row of ``passages``.
 
-    return count
+    Only 16 bits of the codes are compared, so the count may be too high but never too low.
+    """
+    passages, items = passages.astype(np.uint16), items.astype(np.uint16)
+    shared = np.zeros(len(passages), np.int64)
+    for word in items.T:
+        shared += (passages == word[:, None]).any(axis=1)
+    return shared
 
 
 def _candidates(items: Items, codes: np.ndarray, row: np.ndarray, at: np.ndarray):
-    """Distinct text, item and rough start of the passages to align."""
+    """Distinct text, item and rough start of the passages to align, a bounded number at a time."""
     low, high = np.searchsorted(items.seeds, codes), np.searchsorted(items.seeds, codes, side="right")
-    which, hit = expand(low, high - low), np.repeat(np.arange(len(codes)), high - low)
-    item = items.item[which]
-    slack = np.maximum((items.last - items.first)[item] // 4, 2)
-    begin = (at[hit] - items.place[which]) // slack * slack
-    return np.unique(np.stack([row[hit], item, begin]), axis=1)
+    for part in row_slices(high - low, BLOCK_SYMBOLS):
+        size = (high - low)[part]
+        which, hit = expand(low[part], size), np.repeat(np.arange(len(codes))[part], size)
+        item = items.item[which]
+        slack = np.maximum((items.last - items.first)[item] // 4, 2)
+        begin = (at[hit] - items.place[which]) // slack * slack
+        yield np.unique(np.stack([row[hit], item, begin]), axis=1)
 
 
 def _align(shared, least: float):
@@ -147,31 +132,33 @@ def _align(shared, least: float):
                 words, first, last = lowered_words(some.column("text"))
                 codes, row, at = sequences(words, first, last)
                 hits = find(codes)
-                row, item, begin = _candidates(items, codes[hits], row[hits], at[hits])
-                order = np.argsort(length[item], kind="stable")
-                row, item, begin = row[order], item[order], begin[order]
-                score = np.zeros(len(row))
-                for cut in row_slices(2 * length[item], BLOCK_SYMBOLS):
-                    longest = int(length[item[cut]].max())
-                    slack = max(longest // 4, 2)
-                    place = begin[cut, None] - slack + np.arange(longest + 3 * slack)
-                    inside = (place >= first[row[cut], None]) & (place < last[row[cut], None])
-                    passages = np.where(inside, words[np.where(inside, place, 0)], np.uint64(0))
-                    place = items.first[item[cut], None] + np.arange(longest)
-                    inside = place < items.last[item[cut], None]
-                    wanted = np.where(inside, items.words[np.where(inside, place, 0)], np.uint64(1))
-                    score[cut] = alignment_scores(passages, wanted) / (2.0 * length[item[cut]])
-                found = np.flatnonzero(score >= least)
-                rows = pa.array(row[found])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        some.column("doc_id").take(rows),
-                        some.column("text_hash").take(rows),
-                        pa.array(items.ids[item[found]]),
-                        pa.array(score[found]),
-                    ],
-                    names=["doc_id", "text_hash", "item_id", "score"],
-                )
+                for row, item, begin in _candidates(items, codes[hits], row[hits], at[hits]):
+                    order = np.argsort(length[item], kind="stable")
+                    row, item, begin = row[order], item[order], begin[order]
+                    score = np.zeros(len(row))
+                    for cut in row_slices(2 * length[item], BLOCK_SYMBOLS):
+                        longest = int(length[item[cut]].max())
+                        slack = max(longest // 4, 2)
+                        place = begin[cut, None] - slack + np.arange(longest + 3 * slack)
+                        inside = (place >= first[row[cut], None]) & (place < last[row[cut], None])
+                        passages = np.where(inside, words[np.where(inside, place, 0)], np.uint64(0))
+                        place = items.first[item[cut], None] + np.arange(longest)
+                        inside = place < items.last[item[cut], None]
+                        wanted = np.where(inside, items.words[np.where(inside, place, 0)], np.uint64(1))
+                        close = np.flatnonzero(shared_words(passages, wanted) / length[item[cut]] >= least)
+                        best = alignment_scores(passages[close], wanted[close])
+                        score[cut.start + close] = best / (2.0 * length[item[cut]][close])
+                    found = np.flatnonzero(score >= least)
+                    rows = pa.array(row[found])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            some.column("doc_id").take(rows),
+                            some.column("text_hash").take(rows),
+                            pa.array(items.ids[item[found]]),
+                            pa.array(score[found]),
+                        ],
+                        names=["doc_id", "text_hash", "item_id", "score"],
+                    )
 
     return align
 
@@ -180,17 +167,15 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     least: float = 0.6,
-    usual_share: float = 1e-4,
-    seeds_per_item: int = 12,
     block_bytes: int = 1 << 24,
 ) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, text_hash, item_id, score``.
 
     ``score`` is the best alignment's share of a perfect one, at least ``least``.
-    Words are compared without case and punctuation. Seeds are an item's word
-    sequences in at most ``usual_share`` of the documents, and its
-    ``seeds_per_item`` rarest. Items are sent to the workers ``block_bytes`` of
-    text at a time, so a benchmark of any size is searched in full. Null texts
+    Words are compared without case and punctuation. A document is aligned with
+    every item that it shares three successive words with, however common they
+    are. Items are sent to the workers ``block_bytes`` of text at a time, so a
+    benchmark of any size is searched in full. Null texts
     and items of fewer than three words match nothing; repeated documents give
     one row for each item, and repeated items are reported under each id.
     """
@@ -204,16 +189,12 @@ def find_leaks(
     )
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-2 * total // block_bytes) if total > block_bytes else 1
-    usual = usual_share * documents.count()
     leaks = spark.createDataFrame([], LEAK_SCHEMA)
     for block in range(blocks):
         items = Items.read(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow())
         if not len(items.seeds):
             continue
-        counted = documents.mapInArrow(_count_seeds(spark.sparkContext.broadcast(items)), "seed long, n long")
-        counts = {row.seed: row.n for row in counted.groupBy("seed").agg(F.sum("n").alias("n")).collect()}
-        chosen = spark.sparkContext.broadcast(items.rare(counts, usual, seeds_per_item))
-        leaks = leaks.union(documents.mapInArrow(_align(chosen, least), LEAK_SCHEMA))
+        leaks = leaks.union(documents.mapInArrow(_align(spark.sparkContext.broadcast(items), least), LEAK_SCHEMA))
     return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.max("score").alias("score"))
 
 
