@@ -100,9 +100,12 @@ def test_licence_notices(docs, none):
     assert licences.find_notices(none).count() == 0
 
 
-def test_token_files(docs, none):
+def test_token_files(spark, docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
+    # Made up: texts that spell out the tokenizer's special tokens.
+    special = [(50, "one <|endoftext|> two"), (51, "It's<|startoftext|>'s <|endoftext|><|endoftext|>\nend <|endoftext|")]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(special, "doc_id long, text string"))
     rows = docs.orderBy("doc_id", "text").collect()
     found = sorted(token_files.tokenised_documents(docs).collect(), key=lambda r: r.start)
     start = 0
