@@ -65,6 +65,17 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.one_of_each_class(docs).columns == docs.columns
 
 
+def test_one_of_each_class_with_null_shared_and_repeated_ids(spark):
+    near = " ".join(["changed", *prose(1).split()[1:]])
+    rows = [(None, prose(0)), (None, prose(1)), (None, near), (None, prose(2)), (5, prose(2)), (6, prose(3)), (6, prose(4))]
+    rows += [(7, prose(5))] * 20 + [(8, prose(5)), (None, prose(6)), (None, prose(6)), (9, None), (9, None), (10, " ")]
+    left = near_duplicates.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = [(r.doc_id, "near" if r.text in (near, prose(1)) else r.text) for r in left]
+    wanted = [(None, prose(0)), (None, "near"), (5, prose(2)), (6, prose(3)), (6, prose(4)), (7, prose(5))]
+    wanted += [(None, prose(6)), (9, None), (10, " ")]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     element = np.arange(200, dtype=np.uint64)

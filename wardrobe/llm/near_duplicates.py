@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from wardrobe.llm.components import connected_components
 from wardrobe.llm.hashing import BLOCK_SYMBOLS, PrefixHash, mix, row_slices, text_bytes, word_bounds, word_codes
-from wardrobe.llm.repeats import with_text_hash
 from wardrobe.llm.storage import materialise, read_table
 from wardrobe.session import ship_package
 
@@ -27,7 +26,7 @@ SHINGLE = 5
 REGISTERS = 96
 ROWS = 4
 BLOCK = 512
-SKETCH_SCHEMA = "doc_id long, text_hash int, node binary, bands array<long>"
+SKETCH_SCHEMA = "doc_id long, text_hash long, node binary, bands array<long>"
 
 
 def shingle_counts(column: pa.Array):
@@ -240,6 +239,22 @@ def similar_links(sketches: DataFrame, documents: DataFrame, least: float) -> Da
     return stars.union(across)
 
 
+def _labelled(documents: DataFrame, least: float) -> DataFrame:
+    """``doc_id, text_hash, label`` of every row; the label names its class and is null without words."""
+    ship_package(documents.sparkSession)
+    documents = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
+    )
+    sketches = materialise(documents.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
+    labels = connected_components(similar_links(sketches, documents, least))
+    labelled = (
+        sketches.drop("bands")
+        .join(labels, "node", "left")
+        .select("doc_id", "text_hash", F.coalesce("label", "node").alias("label"))
+    )
+    return materialise(labelled, "labelled")
+
+
 def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """The near-duplicate class of every document: ``doc_id, text_hash, class_id, class_size``.
 
@@ -249,16 +264,7 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
     short. Null texts and texts without words are copies of nothing: each is a
     class of its own. Repeated rows are copies. Other columns are ignored.
     """
-    ship_package(documents.sparkSession)
-    documents = with_text_hash(documents)
-    sketches = materialise(documents.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
-    labels = connected_components(similar_links(sketches, documents, least))
-    labelled = (
-        sketches.drop("bands")
-        .join(labels, "node", "left")
-        .select("doc_id", "text_hash", F.coalesce("label", "node").alias("label"))
-    )
-    labelled = materialise(labelled, "labelled")
+    labelled = _labelled(documents, least)
     classes = labelled.where("label is not null").groupBy("label").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
@@ -274,13 +280,19 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
 def one_of_each_class(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """``documents`` without all but one text of each near-duplicate class.
 
-    The one with the least ``doc_id`` stays, once if its row is repeated.
+    The one with the least ``doc_id`` stays, one without an id only if no other
+    has one. Texts without words all stay. Rows that repeat both id and text stay
+    once. Ids may be null or shared by different texts.
     """
-    classes = duplicate_classes(documents, least)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"))
-    first = materialise(first.withColumnRenamed("doc_id", "first_id").withColumnRenamed("text_hash", "first_hash"), "first")
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.hash("text") == F.col("first_hash"))
-    return documents.join(first, same, "left_semi")
+    rows = _labelled(documents, least).groupBy("label", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n")
+    first = rows.where("label is not null").groupBy("label").agg(F.min(order).alias("one")).select("one.*").drop("no_id")
+    first = first.union(rows.where("label is null").drop("label"))
+    first = materialise(first.toDF("first_id", "first_hash", "first_n"), "first")
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_hash"))
+    single = documents.join(first.where("first_n = 1"), same, "left_semi")
+    repeated = documents.join(first.where("first_n > 1"), same, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
