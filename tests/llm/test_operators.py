@@ -111,6 +111,27 @@ def test_licence_notices(docs, none):
     assert licences.find_notices(none).count() == 0
 
 
+def test_short_and_freely_worded_notices(spark):
+    """Made up: notices that are not among the usual wordings, and lines that only sound like one."""
+    notices = {
+        "The MIT License (MIT)": "MIT",
+        "GNU General Public License v3.0": "GPL",
+        "SPDX-License-Identifier: Apache-2.0": "Apache",
+        "New BSD 3-Clause License": "BSD",
+        "The server is covered by the AGPLv3": "AGPL",
+        "This package is ISC licensed": "ISC",
+        "Eclipse Public License - v 2.0": "EPL",
+        "SPDX-License-Identifier: Unlicense": "Unlicense",
+        "You need a driving license to rent a car": None,
+        "The general public was free to use the park": None,
+        "License": None,
+    }
+    rows = [*enumerate(notices), *((i, prose(i)) for i in range(100, 140))]
+    found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = {i: name for i, name in enumerate(notices.values()) if name}
+    assert {r.doc_id: r.licence for r in found} == wanted
+
+
 def test_token_files(spark, docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -3,11 +3,12 @@
 A logistic regression over word n-grams, trained on notices and on ordinary
 paragraphs, proposes a family for each paragraph. Its cutoff is calibrated on
 ordinary paragraphs that it has not seen, and a proposal stands only if the
-paragraph also agrees with one of the family's notices.
+paragraph also names the licence or agrees with one of the family's notices.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,10 +53,26 @@ NOTICES = {
         "licensed under the GNU Lesser General Public License, version 2.1",
         "Released under the GNU LGPL version 3",
     ),
+    "AGPL": (
+        "licensed under the GNU Affero General Public License, version 3",
+        "Released under the GNU AGPL version 3 or later",
+    ),
     "MPL": (
         "subject to the terms of the Mozilla Public License, v. 2.0",
         "Released under the Mozilla Public License",
     ),
+    "EPL": (
+        "made available under the terms of the Eclipse Public License 2.0",
+        "Released under the Eclipse Public License",
+    ),
+    "ISC": (
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
+    ),
     "CC BY": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     "CC BY-SA": (
         "Licensed under CC BY-SA 4.0",
@@ -71,6 +88,36 @@ NOTICES = {
     ),
 }
 
+#: Short forms that name a licence by themselves. A paragraph must hold one in full.
+NAMES = {
+    "MIT": ("MIT License", "MIT Licence", "MIT licensed", "License MIT", "SPDX-License-Identifier: MIT"),
+    "Apache": ("Apache License", "Apache Licence", "Apache licensed", "Apache 2.0", "Apache License 2.0", "Apache v2"),
+    "BSD": (
+        *("BSD License", "BSD Licence", "BSD licensed", "BSD-style license", "License BSD"),
+        *("BSD 2-Clause", "BSD 3-Clause", "2-clause BSD", "3-clause BSD", "BSD 3-Clause License"),
+    ),
+    "GPL": ("GNU General Public License", "GNU General Public Licence", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
+    "LGPL": (
+        *("GNU Lesser General Public License", "GNU Library General Public License"),
+        *("GNU LGPL", "LGPL", "LGPLv2", "LGPLv3"),
+    ),
+    "AGPL": ("GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"),
+    "MPL": ("Mozilla Public License", "Mozilla Public Licence", "MPL 2.0", "MPL 1.1", "MPLv2"),
+    "EPL": ("Eclipse Public License", "Eclipse Public Licence", "EPL 2.0", "EPL 1.0", "EPLv2"),
+    "ISC": ("ISC License", "ISC Licence", "ISC licensed", "License ISC", "SPDX-License-Identifier: ISC"),
+    "Unlicense": ("Unlicense", "The Unlicense", "unlicense.org"),
+    "CC BY": ("CC BY", "CC BY 4.0", "Creative Commons Attribution"),
+    "CC BY-SA": (
+        *("CC BY-SA", "CC BY-SA 4.0"),
+        *("Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike"),
+    ),
+    "CC BY-NC": (
+        *("CC BY-NC", "CC BY-NC 4.0"),
+        *("Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-Non-Commercial"),
+    ),
+    "Public domain": ("CC0", "CC0 1.0", "Creative Commons Zero", "Public Domain Dedication", "is in the public domain"),
+}
+
 
 def grams(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all single words and pairs, with their paragraph."""
@@ -109,7 +156,7 @@ class NoticeClassifier:
         return score / score.sum(axis=1, keepdims=True)
 
 
-def train_classifier(ordinary: list[str], copies: int = 60, steps: int = 150, seed: int = 7) -> NoticeClassifier:
+def train_classifier(ordinary: list[str], copies: int = 60, steps: int = 300, seed: int = 7) -> NoticeClassifier:
     """Fit on varied copies of the notices and on four fifths of the ``ordinary`` paragraphs.
 
     The rest sets the cutoff: at most one in a thousand of them may exceed it.
@@ -118,17 +165,18 @@ def train_classifier(ordinary: list[str], copies: int = 60, steps: int = 150, se
     learned, unseen = ordinary[len(ordinary) // 5 :], ordinary[: len(ordinary) // 5]
     families = [UNKNOWN, *NOTICES]
     texts, labels = list(learned), [0] * len(learned)
-    for label, notices in enumerate(NOTICES.values(), 1):
-        for notice in notices:
+    for label, family in enumerate(NOTICES, 1):
+        for notice in NOTICES[family] + NAMES[family]:
             for copy in range(copies):
-                words = [w for w in notice.split() if copy == 0 or rng.random() > 0.1]
+                whole = copy == 0 or notice in NAMES[family]
+                words = [w for w in notice.split() if whole or rng.random() > 0.1]
                 around = (learned[rng.integers(len(learned))] if learned and copy % 2 else "").split()[:30]
                 texts.append(" ".join([*around[:15], *words, *around[15:]]))
                 labels.append(label)
     label = np.array(labels)
     words, first, last = lowered_words(pa.array(texts, pa.string()))
     code, row = grams(words, first, last)
-    notices = lowered_words(pa.array([x for some in NOTICES.values() for x in some]))
+    notices = lowered_words(pa.array([x for family in NOTICES for x in NOTICES[family] + NAMES[family]]))
     known = np.unique(grams(*notices)[0])
     model = NoticeClassifier(families, known, np.zeros((len(known), len(families))), np.zeros(len(families)), 0.5)
     row, at = model.features(words, first, last)
@@ -158,7 +206,9 @@ def ordinary_paragraphs(documents: DataFrame, most: int) -> list[str]:
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).where("line rlike '[^ ]'")
     found = [x.line[:2000] for x in lines.orderBy(F.xxhash64("line")).limit(most).collect()]
     telling = ("licen", "copyright", "public domain", "redistribut", "creative commons")
-    return [x for x in found if not any(word in x.lower() for word in telling)]
+    names = (r"\W+".join(re.findall(r"\w+", name)) for some in NAMES.values() for name in some)
+    named = re.compile(rf"\b(?:{'|'.join(names)})\b", re.IGNORECASE)
+    return [x for x in found if not named.search(x) and not any(word in x.lower() for word in telling)]
 
 
 def _paragraphs(column: pa.Array):
@@ -175,7 +225,7 @@ def _paragraphs(column: pa.Array):
 def _scan(shared):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        notices = {name: lowered_words(pa.array(some)) for name, some in NOTICES.items()}
+        notices = {name: lowered_words(pa.array(some + NAMES[name])) for name, some in NOTICES.items()}
         for batch in batches:
             _, starts, ends = text_bytes(batch.column("text"))
             for part in row_slices(ends - starts, BLOCK_SYMBOLS):
@@ -187,12 +237,15 @@ def _scan(shared):
                 sure = 1 - chance[:, 0]
                 found, agreement = [], []
                 for i in np.flatnonzero((family > 0) & (sure >= model.cutoff)):
-                    wanted, low, high = notices[model.families[family[i]]]
+                    name = model.families[family[i]]
+                    wanted, low, high = notices[name]
                     passage = words[None, first[i] : last[i]]
-                    best = max(
+                    scores = [
                         alignment_scores(passage, wanted[None, a:b])[0] / (2.0 * (b - a))
                         for a, b in zip(low, high, strict=True)
-                    )
+                    ]
+                    whole = len(NOTICES[name])
+                    best = max(*scores[:whole], *(x for x in scores[whole:] if x == 1))
                     if best >= 0.5:
                         found.append(i)
                         agreement.append(best)
