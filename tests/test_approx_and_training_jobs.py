@@ -106,3 +106,25 @@ def test_fit_agreement_trains_on_a_bounded_sample_and_the_whole_holdout(spark, s
     rows = training.distributed_fit_agreement(spark, sf0001, shards=2, training_images=60).collect()
     assert counts[0] == counts[1] and 30 <= counts[0] <= 90
     assert {r["n"] for r in rows} == {jobs.holdout_size(spark, sf0001)}
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_few_images_are_enough_to_learn(spark, small_striped, scratch, seed):
+    metrics = training.run_train_job(spark, small_striped, scratch, seed=seed).first()
+    assert metrics["n"] == 50 and metrics["accuracy"] >= 0.5
+
+
+def test_fit_returns_the_saved_layout_of_a_model_that_works(spark, small_striped):
+    units = training.fit(spark, small_striped, seed=3)
+    assert units.columns == ["layer", "unit", "activation", "bias", "weights"]
+    rows = units.collect()
+    shapes = {(r["layer"], r["activation"], len(r["weights"])) for r in rows}
+    assert len(rows) == 138 and shapes == {(1, "relu", 784), (2, "linear", 128)}
+    assert np.isfinite([r["bias"] for r in rows]).all() and all(np.isfinite(r["weights"]).all() for r in rows)
+
+
+def test_resumed_training_keeps_one_history(spark, small_striped):
+    rows = training.resume_training(spark, small_striped, seed=1, stop_after=3).orderBy("epoch").collect()
+    assert [(r["epoch"], r["resumed"]) for r in rows] == [(e, e > 3) for e in range(1, 11)]
+    straight = training.training_history(spark, small_striped, seed=1).orderBy("epoch").collect()
+    assert [r["loss"] for r in rows] == pytest.approx([r["loss"] for r in straight])

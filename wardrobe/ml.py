@@ -81,10 +81,10 @@ class GarmentClassifier(Estimator, _ClassifierParams):
     stateDir = Param(Params._dummy(), "stateDir", "folder for resumable state ('' for none)", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=8,
+    def __init__(self, *, epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=TrainConfig.shards,
                  stateDir="", idCol="image_id", imageCol="image", labelCol="label"):
         super().__init__()
-        self._setDefault(epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=8,
+        self._setDefault(epochs=10, batchSize=32, learningRate=1e-3, seed=0, shards=TrainConfig.shards,
                          stateDir="")
         self._set(**self._input_kwargs)
 

@@ -61,7 +61,7 @@ class TrainConfig:
     beta2: float = 0.999
     epsilon: float = 1e-8
     seed: int = 0
-    shards: int = 8  # trained side by side, whatever the number of rows; 1 is sequential Adam
+    shards: int = 2  # trained side by side, whatever the number of rows; 1 is sequential Adam
     rounds_per_epoch: int = 1
 
 

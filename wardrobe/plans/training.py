@@ -26,7 +26,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.select_split(curated(spark, tables_dir, ["image"]), "train").select("image_id", "label", "image")
 
 
-def fit(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int | None = None) -> DataFrame:
+def fit(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int = TrainConfig.shards) -> DataFrame:
     """Train and return the weights in the saved-model layout."""
     result = fit_classifier(spark, training_rows(spark, tables_dir), TrainConfig(seed=seed, shards=shards))
     return spark.createDataFrame(result.model.to_rows(), schemas.SAVED_UNIT)
