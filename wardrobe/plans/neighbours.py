@@ -1,4 +1,4 @@
-"""Distance-based baselines over scaled 784-value features.
+"""Distances between scaled 784-value features: nearest class means and nearest training images.
 
 The nearest-centroid classifier compares each held-out image with at most
 ten class means. The centroids are computed by Spark (a partial aggregate
@@ -18,6 +18,7 @@ from wardrobe.functions.classes import NUM_CLASSES
 from wardrobe.functions.pixels import MAX_PIXEL, NUM_PIXELS, flat_pixels
 from wardrobe.operators import curate as cur
 from wardrobe.operators.forward import features_matrix
+from wardrobe.operators.nearest import nearest_neighbours
 from wardrobe.plans.common import curated
 from wardrobe.plans.profile import class_mean_vectors
 from wardrobe.session import ship_package
@@ -60,3 +61,16 @@ def nearest_centroid_baseline(spark: SparkSession, tables_dir: str) -> DataFrame
     centroids = class_mean_vectors(cur.select_split(valid, "train"))
     holdout = cur.select_split(valid, "test")
     return nearest_centroid(spark, holdout, centroids).select("image_id", "label", "prediction", "distance")
+
+
+def nearest_training_images(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` training images closest to each held-out image, for error analysis and leak checks."""
+    valid = curated(spark, tables_dir, ["image"]).select(
+        F.col("image_id").alias("id"), "split", flat_pixels("image").alias("vector")
+    )
+    found = nearest_neighbours(cur.select_split(valid, "test"), cur.select_split(valid, "train"), k)
+    labels = curated(spark, tables_dir, []).select(F.col("image_id").alias("neighbour_id"), F.col("label").alias("neighbour_label"))
+    return found.join(labels, "neighbour_id").select(
+        F.col("query_id").alias("image_id"), "rank", "neighbour_id", "neighbour_label",
+        (F.col("distance") / MAX_PIXEL).alias("distance"),
+    )
