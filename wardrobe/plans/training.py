@@ -1,13 +1,16 @@
 """Training jobs: fit, history, the train job, train-then-predict, resuming
-a stopped run, and sequential versus sharded agreement."""
+a stopped run, sequential versus sharded agreement, and choosing the learning rate."""
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe import schemas
 from wardrobe.operators import curate as cur
+from wardrobe.operators.cross_validation import cross_validate
 from wardrobe.operators.train import TrainConfig, fit_classifier
 from wardrobe.plans.common import curated
 from wardrobe.plans.evaluation import evaluate_scored
@@ -115,3 +118,20 @@ def distributed_fit_agreement(spark: SparkSession, tables_dir: str, seed: int =
         "mode string, shards int, n bigint, loss double, accuracy double, final_train_loss double, "
         "accuracy_delta double, loss_delta double",
     )
+
+
+def tune_classifier(spark: SparkSession, tables_dir: str, rates: tuple[float, ...] = (0.0001, 0.001, 0.01),
+                    folds: int = 3, seed: int = 0, folder: str | None = None) -> DataFrame:
+    """Choose the learning rate by cross-validation, then train on all training images and save the model.
+
+    The most accurate rate wins, then the one with less loss, then the smaller one.
+    The model is saved as ``model`` in ``folder``, a new one unless given.
+    """
+    folder = folder or fresh_work_dir(spark, "tune_classifier")
+    train = training_rows(spark, tables_dir)
+    scores = cross_validate(spark, train, rates, folds, TrainConfig(seed=seed))
+    best = min(scores, key=lambda s: (-s.accuracy, s.loss, s.learning_rate))
+    result = fit_classifier(spark, train, TrainConfig(seed=seed, learning_rate=best.learning_rate))
+    model_store.save_model(spark, result.model, f"{folder}/model")
+    rows = [(*astuple(s), s is best) for s in scores]
+    return spark.createDataFrame(rows, "learning_rate double, n bigint, loss double, accuracy double, chosen boolean")
