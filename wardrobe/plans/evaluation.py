@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardrobe.functions.classes import NUM_CLASSES, class_dictionary, class_name
-from wardrobe.functions.pixels import MAX_PIXEL, flat_pixels
+from wardrobe.functions.pixels import MAX_PIXEL, flat_pixels, image_problem
 from wardrobe.functions.scoring import (
     argmax,
     confidence,
@@ -24,7 +24,7 @@ from wardrobe.functions.times import utc_month
 from wardrobe.operators import curate as cur
 from wardrobe.operators import forward
 from wardrobe.operators.model import DenseModel, load_model, model_checks, model_summary as _model_summary
-from wardrobe.plans.common import curated
+from wardrobe.plans.common import curated, raw_images
 from wardrobe.sources.tables import read_model_weights
 
 
@@ -343,3 +343,19 @@ def suspect_labels(spark: SparkSession, tables_dir: str, model_id=1, min_confide
         class_name("prediction", "prediction").alias("predicted_name"),
         "confidence",
     )
+
+
+def label_unlabelled_images(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
+    """Propose a class for every image whose latest version has no usable label, whatever its split.
+
+    Pixels that cannot be scored, or need not be, stay out of the shuffle.
+    """
+    model = saved_model(spark, tables_dir, model_id)
+    problem = image_problem(F.lit("train"), F.lit(0), "image")  # of the pixels alone
+    labelled = F.coalesce(F.col("label").between(0, NUM_CLASSES - 1), F.lit(False))
+    raw = raw_images(spark, tables_dir)
+    wanted = raw.withColumn("image", F.when(~labelled & problem.isNull(), F.col("image")))
+    unlabelled = cur.latest_versions(wanted, ["image", "source"]).where("image IS NOT NULL")
+    return score_images(spark, unlabelled, model).select(
+        "image_id", "source", "prediction", class_name("prediction", "prediction").alias("predicted_name"), "confidence"
+    )
