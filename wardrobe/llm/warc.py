@@ -84,7 +84,7 @@ def page_records(row: dict, name: str, date: str, segment_bytes: int, chunk_byte
         "Content-Type": "application/http;msgtype=response",
     }
     if row["revisits"] is not None:
-        headers["WARC-Refers-To"] = f"<urn:page:{row['revisits']}>"
+        headers["WARC-Refers-To"] = f"<{row['revisits']}>"
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         yield _record("revisit", headers, HTTP + b"Content-Length: %d\r\n\r\n" % len(payload))
         return
@@ -108,8 +108,8 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     least_revisit_bytes: int = 0,
-    segment_bytes: int = 1 << 15,
-    chunk_bytes: int = 1 << 13,
+    segment_bytes: int = 1 << 12,
+    chunk_bytes: int = 1 << 10,
     date: str = "1970-01-01T00:00:00Z",
 ) -> list[str]:
     """Write ``page_id, url, html`` to WARC files in ``folder`` and return their paths.
@@ -117,35 +117,41 @@ def write_archives(
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one
     with the largest id is stored and the others revisit it. Null html is empty,
     a null url is left out, null ids come before all others, and repeated rows
-    of a stored page are all stored.
+    of a stored page are all stored. Which pages revisit others is decided on ids
+    and digests alone, so a payload that very many pages share is not gathered.
     """
     ship_package(pages.sparkSession)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha1(payload).alias("sha1"))
+    name = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.hex(F.xxhash64("url", "sha1")))
+    pages = pages.select(F.struct(name.alias("name"), "page_id", "url", "sha1").alias("page"), "html")
+    counts = pages.groupBy("page").agg(F.count("*").alias("copies"), F.max(F.octet_length(payload)).alias("size"))
     stored = (
-        pages.where(F.octet_length(payload) >= least_revisit_bytes)
-        .groupBy("sha1")
-        .agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
+        counts.where(F.col("size") >= least_revisit_bytes)
+        .groupBy(F.col("page.sha1").alias("sha1"))
+        .agg(F.max(F.struct("page.page_id", "page.name")).alias("stored"), F.sum("copies").alias("n"))
         .where("n > 1")
-        .drop("n")
     )
-    revisits = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored")).alias("revisits")
+    other = F.col("stored").isNotNull() & ~F.col("page.page_id").eqNullSafe(F.col("stored.page_id"))
+    marks = counts.join(stored, F.col("page.sha1") == stored["sha1"], "left").select(
+        "page", "copies", F.when(other, F.concat("stored.name", F.lit(":0"))).alias("revisits")
+    )
+    marked = pages.groupBy("page").agg(F.first("html").alias("html")).join(marks, "page")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        path, count = f"{folder}/part-{part:05d}.warc.gz", 0
+        path, count = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz", 0
         with published_file(path) as out:
             for batch in batches:
                 for i in range(len(batch)):
                     row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                    name = f"urn:page:{'' if row['page_id'] is None else row['page_id']}:{part}.{count}"
-                    for record in page_records(row, name, date, segment_bytes, chunk_bytes):
-                        out.write(record)
+                    for copy in range(row["copies"]):
+                        for record in page_records(row, f"{row['name']}:{copy}", date, segment_bytes, chunk_bytes):
+                            out.write(record)
                     count += 1
         if count:
             yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    marked = pages.join(stored, "sha1", "left").select("page_id", "url", "html", revisits)
+    marked = marked.select("page.name", "page.url", "html", "copies", "revisits")
     return [row.path for row in marked.mapInArrow(write, "path string").collect()]
 
 
