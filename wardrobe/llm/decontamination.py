@@ -1,8 +1,10 @@
 """Find benchmark items in training documents, also where words were changed.
 
-All runs of three words of an item are its seeds, common or not. Where a
-document holds one, Smith-Waterman alignment scores the passage around it against
-the whole item, unless they share too few words for a sufficient score.
+All runs of three words of an item are its seeds, common or not, also with one word
+skipped. Seeds of any shape match each other, so a word put in, taken out or changed
+between them does no harm. Where a document holds one, Smith-Waterman alignment scores
+the passage around it against the whole item, unless they share too few words for a
+sufficient score.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.llm.encoding import expand
-from wardrobe.llm.hashing import BLOCK_SYMBOLS, PrefixHash, mix, row_slices, text_bytes, word_bounds, word_codes
+from wardrobe.llm.hashing import BLOCK_SYMBOLS, mix, row_slices, text_bytes, word_bounds, word_codes
 from wardrobe.llm.storage import read_table
 from wardrobe.session import ship_package
 
-SEED = 3
+SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 3))  # places of a seed's three words
 FILTER_BITS = 22
 LEAK_SCHEMA = "doc_id long, text_hash int, item_id long, score double"
 
@@ -36,11 +38,17 @@ def lowered_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return word_codes(data, word_starts, word_ends), first, last
 
 
-def sequences(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of all runs of ``SEED`` words, with their text and place in ``codes``."""
-    count = np.maximum(last - first - SEED + 1, 0)
-    at = expand(first, count)
-    return mix(PrefixHash(codes).of(at, at + SEED)), np.repeat(np.arange(len(first)), count), at
+def seeds(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all seeds of the texts, with their text and the place of their first word in ``codes``."""
+    found = []
+    for shape in SHAPES:
+        count = np.maximum(last - first - shape[-1], 0)
+        at = expand(first, count)
+        seed = np.zeros(len(at), np.uint64)
+        for offset in shape:
+            seed = mix(seed + codes[at + offset])
+        found.append((seed, np.repeat(np.arange(len(first)), count), at))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,7 @@ class Items:
     @classmethod
     def read(cls, table: pa.Table) -> Items:
         words, first, last = lowered_words(table.column("text").combine_chunks())
-        codes, item, at = sequences(words, first, last)
+        codes, item, at = seeds(words, first, last)
         order = np.argsort(codes, kind="stable")
         ids = table.column("item_id").to_numpy()
         return cls(ids, words, first, last, codes[order], item[order], (at - first[item])[order])
@@ -130,7 +138,7 @@ def _align(shared, least: float):
             for part in row_slices(ends - starts, 4 * BLOCK_SYMBOLS):
                 some = batch[part]
                 words, first, last = lowered_words(some.column("text"))
-                codes, row, at = sequences(words, first, last)
+                codes, row, at = seeds(words, first, last)
                 hits = find(codes)
                 for row, item, begin in _candidates(items, codes[hits], row[hits], at[hits]):
                     order = np.argsort(length[item], kind="stable")
@@ -173,8 +181,8 @@ def find_leaks(
 
     ``score`` is the best alignment's share of a perfect one, at least ``least``.
     Words are compared without case and punctuation. A document is aligned with
-    every item that it shares three successive words with, however common they
-    are. Items are sent to the workers ``block_bytes`` of text at a time, so a
+    every item that it shares three words with, in order and with at most one word
+    skipped in either, however common they are. Items are sent to the workers ``block_bytes`` of text at a time, so a
     benchmark of any size is searched in full. Null texts
     and items of fewer than three words match nothing; repeated documents give
     one row for each item, and repeated items are reported under each id.
