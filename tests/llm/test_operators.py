@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, odd ones included."""
 
+import gzip
 import os
 import random
 import zlib
@@ -148,6 +149,40 @@ def test_token_files(spark, docs, none):
     assert token_files.tokenised_documents(none).count() == 0
 
 
+def test_words_that_confuse_polynomial_hashes_keep_their_own_ids(spark):
+    """The Thue-Morse word of 2048 letters and its complement."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = ["".join("ab"[i.bit_count() % 2 ^ flip] for i in range(2048)) for flip in (0, 1)]
+    found = token_files.tokenised_documents(spark.createDataFrame(enumerate(words), "doc_id long, text string"))
+    wanted = [[*Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids, 2] for word in words]
+    assert [r.ids_crc32 for r in found.orderBy("doc_id").collect()] == [zlib.crc32(np.array(w, "<u4").tobytes()) for w in wanted]
+
+
+@pytest.mark.parametrize("kind", ["changed", "put in", "taken out", "mixed"])
+def test_edited_items_are_found(spark, kind):
+    """Made up: 60 items of 25 to 60 words, of which up to a quarter are edited, each in a document of its own."""
+    rng = random.Random(kind)
+    items = [(i, prose(5000 + i, rng.randint(25, 60))) for i in range(60)]
+    leaks = []
+    for i, text in items:
+        words = text.split()
+        for place in rng.sample(range(len(words)), round(len(words) * rng.uniform(0.1, 0.25))):
+            edit = kind if kind != "mixed" else rng.choice(["changed", "put in", "taken out"])
+            words[place] = {"changed": "other", "put in": f"{words[place]} more", "taken out": ""}[edit]
+        leaks.append((i, f"{prose(i)} {' '.join(words)} {prose(i + 100)}"))
+    documents = spark.createDataFrame([*leaks, *((i, prose(i)) for i in range(100, 300))], "doc_id long, text string")
+    found = decontamination.find_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in found) and len(found) >= 0.9 * len(items)
+
+
+def test_an_item_with_a_word_put_in_after_every_second_one(spark):
+    words = [f"word{i}" for i in range(40)]
+    spread = " ".join(f"{a} {b} more" for a, b in zip(words[::2], words[1::2], strict=True))
+    documents = spark.createDataFrame([(1, f"{prose(1)} {spread}"), (2, prose(2))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, items).collect()] == [(1, 7)]
+
+
 def test_languages(spark, docs, none):
     rows = [(i, text, lang) for i in range(30) for text, lang in ((prose(i), "xx"), (prose(i).translate({97: "o", 98: "z"}), "yy"))]
     trees = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
@@ -170,3 +205,23 @@ def test_archives(spark, scratch):
         assert found[i].payload_digest == warc.digest(payload)
         assert found[i].payload in ((None,) if i in (2, 4) else (payload,))
     assert warc.read_archives(spark, []).count() == 0
+    names, links = set(), set()
+    for path in paths:
+        with gzip.open(path) as stream:
+            for headers, _ in warc.records(stream):
+                assert headers["warc-record-id"] not in names
+                names.add(headers["warc-record-id"])
+                links |= {headers[k] for k in ("warc-refers-to", "warc-segment-origin-id") if k in headers}
+    assert len(links) == 3 and links <= names
+
+
+def test_archives_of_odd_rows(spark, scratch):
+    rows = [(None, None, "null id"), (None, "u", "null id"), (1, "u", "a" * 9000), (1, "u", "a" * 9000), (1, "v", "b"), (2, "u", "b")]
+    table = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, copies string")
+    found = warc.read_archives(spark, warc.write_archives(table, scratch)).collect()
+    assert all(r.complete for r in found)
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        (0, 7, "response", None), (0, 7, "response", None), (1, 1, "revisit", 2),
+        (1, 9000, "response", None), (1, 9000, "response", None), (2, 1, "response", None),
+    ]
+    assert warc.write_archives(table.limit(0), f"{scratch}/none") == []

@@ -9,11 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardrobe.llm.hashing import BLOCK_SYMBOLS, row_slices, text_bytes, word_bounds, word_codes
+from wardrobe.llm.hashing import BLOCK_SYMBOLS, distinct_words, row_slices, text_bytes, word_bounds
 
 MARK = "\x01"
-MEMORY_SLOTS = 1 << 22
-MEMORY_TOKENS = 1 << 24
+MEMORY_BYTES = 1 << 26
 _encoders: dict[tuple[str, bool], TextEncoder | WordEncoder] = {}
 
 
@@ -39,18 +38,12 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, for tokenizers that drop white space between words.
 
-    Codes of recent words and their ids stay in memory, in a table of fixed size.
+    The ids of recent words stay in memory, up to ``MEMORY_BYTES`` bytes of words and ids.
     """
 
     def __init__(self, path: str):
         super().__init__(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.codes = np.zeros(MEMORY_SLOTS, np.uint64)
-        self.starts = np.zeros(MEMORY_SLOTS, np.int32)
-        self.sizes = np.zeros(MEMORY_SLOTS, np.int32)
-        self.tokens = np.zeros(MEMORY_TOKENS, np.uint32)
+        self.known: dict[bytes, np.ndarray] = {}
         self.used = 0
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,30 +67,23 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, starts, ends = text_bytes(texts)
         word_starts, word_ends, first, last = word_bounds(data, starts, ends)
-        codes = word_codes(data, word_starts, word_ends)
-        slots = (codes & np.uint64(MEMORY_SLOTS - 1)).astype(np.int64)
-        known = (self.codes[slots] == codes) & (self.sizes[slots] > 0)
-        places, sizes = self.starts[slots].astype(np.int64), self.sizes[slots].astype(np.int64)
-        tokens = self.tokens
-        new = np.flatnonzero(~known)
-        if len(new):
-            _, one, inverse = np.unique(codes[new], return_index=True, return_inverse=True)
-            one = new[one]
-            words = [data[a:b].tobytes().decode() for a, b in zip(word_starts[one], word_ends[one], strict=True)]
-            ids, counts = self._encode_words(words)
-            if self.used + len(ids) > MEMORY_TOKENS:
-                tokens = np.concatenate([self.tokens[: self.used], ids])
-                begins = self.used + np.cumsum(counts) - counts
-                self._forget()
-            else:
-                begins = self.used + np.cumsum(counts) - counts
-                self.tokens[self.used : self.used + len(ids)] = ids
-                self.used += len(ids)
-                at = slots[one]
-                self.codes[at], self.starts[at], self.sizes[at] = codes[one], begins, counts
-            places[new], sizes[new] = begins[inverse], counts[inverse]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        return tokens[expand(places, sizes)], before[last] - before[first]
+        numbers, distinct = distinct_words(data, word_starts, word_ends)
+        words = distinct.to_pylist()
+        ids = [self.known.get(word) for word in words]
+        new = [i for i, x in enumerate(ids) if x is None]
+        if new:
+            found, sizes = self._encode_words([words[i].decode() for i in new])
+            if self.used > MEMORY_BYTES:
+                self.known, self.used = {}, 0
+            for i, own in zip(new, np.split(found, np.cumsum(sizes)[:-1]), strict=True):
+                ids[i] = self.known[words[i]] = own.copy()
+                self.used += len(words[i]) + own.nbytes
+        if not words:
+            return np.zeros(0, np.uint32), np.zeros(len(first), np.int64)
+        sizes = np.array([len(x) for x in ids], np.int64)
+        places = (np.cumsum(sizes) - sizes)[numbers]
+        before = np.concatenate([[0], np.cumsum(sizes[numbers])])
+        return np.concatenate(ids)[expand(places, sizes[numbers])], before[last] - before[first]
 
 
 def encoder(path: str, words_apart: bool) -> TextEncoder | WordEncoder:

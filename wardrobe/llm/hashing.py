@@ -38,8 +38,9 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 class PrefixHash:
     """Polynomial hash of any stretch of a sequence in constant time.
 
-    ``values`` are 64-bit random codes of the symbols; arithmetic is modulo
-    2**64, whose only systematic collisions need structured symbol codes.
+    ``values`` are 64-bit random codes of the symbols and arithmetic is modulo
+    2**64. Some highly regular sequences of 2048 symbols or more, such as those of
+    Thue and Morse, collide whatever the codes are.
     """
 
     def __init__(self, values: np.ndarray):
@@ -123,6 +124,21 @@ def word_bounds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, apart: n
     )
 
 
+def distinct_words(data: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The number of each word among all different words, compared byte by byte, and those words."""
+    if not len(word_starts):
+        return np.zeros(0, np.int64), pa.array([], pa.large_binary())
+    base = int(word_starts[0])
+    edges = np.zeros(int(word_ends[-1]) - base + 1, np.int8)
+    edges[word_starts - base] += 1
+    edges[word_ends - base] -= 1
+    letters = np.ascontiguousarray(data[base : int(word_ends[-1])][np.cumsum(edges[:-1], dtype=np.int8).astype(bool)])
+    offsets = np.concatenate([[0], np.cumsum(word_ends - word_starts)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(word_starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    words = words.dictionary_encode()
+    return words.indices.to_numpy(zero_copy_only=False).astype(np.int64), words.dictionary
+
+
 def word_codes(data: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
     """A 64-bit code of each word."""
     codes = np.empty(len(word_starts), np.uint64)

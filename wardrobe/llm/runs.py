@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wardrobe.llm.hashing import BLOCK_SYMBOLS, mix, row_slices, text_bytes, word_bounds
+from wardrobe.llm.hashing import BLOCK_SYMBOLS, distinct_words, mix, row_slices, text_bytes, word_bounds
 from wardrobe.session import ship_package
 
 PRIME = 3 * 2**30 + 1  # products fit in 64 bits, and transforms may have up to 2**30 points
@@ -140,21 +140,6 @@ def periodic_runs(words: np.ndarray, longest: int, min_words: int = 6) -> np.nda
     return np.array(found, np.int64).reshape(-1, 3)[:, [0, 2, 1]]
 
 
-def _word_numbers(data: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
-    """Equal numbers for equal words, and only for those."""
-    if not len(word_starts):
-        return np.zeros(0, np.int64)
-    used = np.zeros(int(word_ends[-1] - word_starts[0]) + 1, np.int8)
-    used[word_starts - word_starts[0]] += 1
-    used[word_ends - word_starts[0]] -= 1
-    letters = data[word_starts[0] : word_ends[-1]][np.cumsum(used[:-1], dtype=np.int8).astype(bool)]
-    offsets = np.concatenate([[0], np.cumsum(word_ends - word_starts)])
-    words = pa.Array.from_buffers(
-        pa.large_binary(), len(word_starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(letters))]
-    )
-    return words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
 def _collapse(min_words: int):
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +149,7 @@ def _collapse(min_words: int):
                 word_starts, word_ends, first, last = word_bounds(data, starts, ends)
                 size = last - first
                 # Numbers that occur once part the texts, so no run crosses from one to the next.
-                numbers = _word_numbers(data, word_starts, word_ends)
+                numbers = distinct_words(data, word_starts, word_ends)[0]
                 spaced = np.insert(numbers, last, len(numbers) + np.arange(len(last)))
                 begins = first + np.arange(len(first))
                 runs = periodic_runs(spaced, int(size.max(initial=0)), min_words)
