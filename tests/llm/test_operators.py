@@ -123,6 +123,16 @@ def test_short_and_freely_worded_notices(spark):
         "This package is ISC licensed": "ISC",
         "Eclipse Public License - v 2.0": "EPL",
         "SPDX-License-Identifier: Unlicense": "Unlicense",
+        "Licensed under CC BY-ND 4.0": "CC BY-ND",
+        "This work is under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License": "CC BY-NC-SA",
+        "Licensed under CC BY-NC-ND 4.0": "CC BY-NC-ND",
+        "Distributed under the Boost Software License, Version 1.0": "Boost",
+        "Licensed under the EUPL": "EUPL",
+        "You may use it under the Artistic License 2.0": "Artistic",
+        "Released under the zlib License": "zlib",
+        "Licensed under CC BY 4.0": "CC BY",
+        "Released under the Reciprocal Fictional License 1.5": "unknown",
+        "This work is licensed under the terms of the Meadow License": "unknown",
         "You need a driving license to rent a car": None,
         "The general public was free to use the park": None,
         "License": None,

@@ -3,7 +3,8 @@
 A logistic regression over word n-grams, trained on notices and on ordinary
 paragraphs, proposes a family for each paragraph. Its cutoff is calibrated on
 ordinary paragraphs that it has not seen, and a proposal stands only if the
-paragraph also names the licence or agrees with one of the family's notices.
+paragraph also names the licence or agrees with one of the family's notices, more so
+than with notices that name no licence. The latter are reported as ``unknown``.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from wardrobe.llm.hashing import BLOCK_SYMBOLS, mix, row_slices, text_bytes
 from wardrobe.llm.storage import read_table
 from wardrobe.session import ship_package
 
-UNKNOWN = "unknown"
+ORDINARY = "ordinary text"
+OTHER = "unknown"  # a notice of a licence that is none of the families
 NOTICE_SCHEMA = "doc_id long, paragraph long, licence string, probability double, agreement double"
 
 #: Usual wordings of notices, by licence family.
@@ -82,6 +84,31 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC BY-ND": (
+        "Licensed under CC BY-ND 4.0",
+        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
+    "CC BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
+    "Boost": ("Distributed under the Boost Software License, Version 1.0", "Released under the Boost Software License"),
+    "EUPL": ("Licensed under the EUPL, Version 1.2", "licensed under the European Union Public Licence"),
+    "Artistic": ("Released under the Artistic License 2.0", "distributed under the terms of the Artistic License"),
+    "zlib": (
+        "Released under the zlib License",
+        "This software is provided 'as-is', without any express or implied warranty",
+    ),
+    OTHER: (
+        "Released under the license",
+        "This software is licensed under the terms of the license",
+        "This work is distributed under the public license version",
+        "Use of this software is subject to the terms of the license agreement",
+    ),
     "Public domain": (
         "This work has been dedicated to the public domain",
         "released into the public domain under CC0 1.0",
@@ -115,6 +142,20 @@ NAMES = {
         *("CC BY-NC", "CC BY-NC 4.0"),
         *("Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-Non-Commercial"),
     ),
+    "CC BY-ND": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "CC BY-NC-SA": (
+        *("CC BY-NC-SA", "CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike"),
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+    ),
+    "CC BY-NC-ND": (
+        *("CC BY-NC-ND", "CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
+    ),
+    "Boost": ("Boost Software License", "Boost Software Licence", "Boost License", "BSL-1.0"),
+    "EUPL": ("European Union Public Licence", "European Union Public License", "EUPL", "EUPL-1.2"),
+    "Artistic": ("Artistic License", "Artistic Licence", "Artistic License 2.0"),
+    "zlib": ("zlib License", "zlib Licence", "zlib/libpng License", "SPDX-License-Identifier: Zlib"),
+    OTHER: (),
     "Public domain": ("CC0", "CC0 1.0", "Creative Commons Zero", "Public Domain Dedication", "is in the public domain"),
 }
 
@@ -163,7 +204,7 @@ def train_classifier(ordinary: list[str], copies: int = 60, steps: int = 300, se
     """
     rng = np.random.default_rng(seed)
     learned, unseen = ordinary[len(ordinary) // 5 :], ordinary[: len(ordinary) // 5]
-    families = [UNKNOWN, *NOTICES]
+    families = [ORDINARY, *NOTICES]
     texts, labels = list(learned), [0] * len(learned)
     for label, family in enumerate(NOTICES, 1):
         for notice in NOTICES[family] + NAMES[family]:
@@ -204,7 +245,7 @@ def ordinary_paragraphs(documents: DataFrame, most: int) -> list[str]:
     """Up to ``most`` paragraphs without a notice, from texts chosen by hash."""
     texts = documents.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(most // 10)
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).where("line rlike '[^ ]'")
-    found = [x.line[:2000] for x in lines.orderBy(F.xxhash64("line")).limit(most).collect()]
+    found = [x.line for x in lines.orderBy(F.xxhash64("line")).limit(most).collect()]
     telling = ("licen", "copyright", "public domain", "redistribut", "creative commons")
     names = (r"\W+".join(re.findall(r"\w+", name)) for some in NAMES.values() for name in some)
     named = re.compile(rf"\b(?:{'|'.join(names)})\b", re.IGNORECASE)
@@ -235,26 +276,34 @@ def _scan(shared):
                 chance = model.probabilities(words, first, last)
                 family = chance[:, 1:].argmax(axis=1) + 1
                 sure = 1 - chance[:, 0]
-                found, agreement = [], []
+                found, named, agreement = [], [], []
                 for i in np.flatnonzero((family > 0) & (sure >= model.cutoff)):
-                    name = model.families[family[i]]
-                    wanted, low, high = notices[name]
                     passage = words[None, first[i] : last[i]]
-                    scores = [
-                        alignment_scores(passage, wanted[None, a:b])[0] / (2.0 * (b - a))
-                        for a, b in zip(low, high, strict=True)
-                    ]
-                    whole = len(NOTICES[name])
-                    best = max(*scores[:whole], *(x for x in scores[whole:] if x == 1))
-                    if best >= 0.5:
+
+                    def agree(name: str) -> tuple[float, bool]:
+                        """Best agreement with a notice of the family, and whether a short form occurs in full."""
+                        wanted, low, high = notices[name]
+                        scores = [
+                            alignment_scores(passage, wanted[None, a:b])[0] / (2.0 * (b - a))
+                            for a, b in zip(low, high, strict=True)
+                        ]
+                        whole = len(NOTICES[name])
+                        return max(scores[:whole]), 1 in scores[whole:]
+
+                    name = model.families[family[i]]
+                    best, short = agree(name)
+                    if not short and name != OTHER and (other := agree(OTHER)[0]) > best:
+                        name, best = OTHER, other
+                    if short or best >= 0.5:
                         found.append(i)
-                        agreement.append(best)
+                        named.append(name)
+                        agreement.append(1.0 if short else best)
                 found = np.array(found, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[part].take(pa.array(row[found])),
                         pa.array(number[found]),
-                        pa.array([model.families[x] for x in family[found]], pa.string()),
+                        pa.array(named, pa.string()),
                         pa.array(sure[found]),
                         pa.array(agreement, pa.float64()),
                     ],
