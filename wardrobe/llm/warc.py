@@ -108,8 +108,8 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     least_revisit_bytes: int = 0,
-    segment_bytes: int = 1 << 12,
-    chunk_bytes: int = 1 << 10,
+    segment_bytes: int = 1 << 13,
+    chunk_bytes: int = 1 << 11,
     date: str = "1970-01-01T00:00:00Z",
 ) -> list[str]:
     """Write ``page_id, url, html`` to WARC files in ``folder`` and return their paths.
