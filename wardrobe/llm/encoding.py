@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from wardrobe.llm.hashing import BLOCK_SYMBOLS, distinct_words, row_slices, text_bytes, word_bounds
 
 MARK = "\x01"
-MEMORY_BYTES = 1 << 26
+MEMORY_BYTES = 3 << 26
+ENTRY_BYTES = 200  # of a known word beside its own bytes and those of its ids
 _encoders: dict[tuple[str, bool], TextEncoder | WordEncoder] = {}
 
 
@@ -38,12 +39,12 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, for tokenizers that drop white space between words.
 
-    The ids of recent words stay in memory, up to ``MEMORY_BYTES`` bytes of words and ids.
+    The ids of recent words stay in memory, which takes about ``MEMORY_BYTES``.
     """
 
     def __init__(self, path: str):
         super().__init__(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
         self.used = 0
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +66,9 @@ class WordEncoder(TextEncoder):
         return np.concatenate(ids), np.concatenate(sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, starts, ends = text_bytes(texts)
-        word_starts, word_ends, first, last = word_bounds(data, starts, ends)
-        numbers, distinct = distinct_words(data, word_starts, word_ends)
+        letters, starts, ends = text_bytes(texts)
+        word_starts, word_ends, first, last = word_bounds(letters, starts, ends)
+        numbers, distinct = distinct_words(letters, word_starts, word_ends)
         words = distinct.to_pylist()
         ids = [self.known.get(word) for word in words]
         new = [i for i, x in enumerate(ids) if x is None]
@@ -75,15 +76,16 @@ class WordEncoder(TextEncoder):
             found, sizes = self._encode_words([words[i].decode() for i in new])
             if self.used > MEMORY_BYTES:
                 self.known, self.used = {}, 0
-            for i, own in zip(new, np.split(found, np.cumsum(sizes)[:-1]), strict=True):
-                ids[i] = self.known[words[i]] = own.copy()
-                self.used += len(words[i]) + own.nbytes
-        if not words:
-            return np.zeros(0, np.uint32), np.zeros(len(first), np.int64)
-        sizes = np.array([len(x) for x in ids], np.int64)
+            data, end = found.astype(np.uint32).tobytes(), 0
+            for i, size in zip(new, (4 * sizes).tolist(), strict=True):
+                ids[i] = self.known[words[i]] = data[end : end + size]
+                end += size
+                self.used += len(words[i]) + size + ENTRY_BYTES
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         places = (np.cumsum(sizes) - sizes)[numbers]
         before = np.concatenate([[0], np.cumsum(sizes[numbers])])
-        return np.concatenate(ids)[expand(places, sizes[numbers])], before[last] - before[first]
+        tokens = np.frombuffer(b"".join(ids), np.uint32)
+        return tokens[expand(places, sizes[numbers])], before[last] - before[first]
 
 
 def encoder(path: str, words_apart: bool) -> TextEncoder | WordEncoder:
