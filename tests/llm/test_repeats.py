@@ -45,7 +45,7 @@ def covered(sequences, window):
 @pytest.mark.parametrize("limit", [1000, 2])
 def test_bytes_match_brute_force(spark, limit):
     rows = texts()
-    search = replace(byte_dedup.byte_search(30), group_limit=limit, shard_contexts=40)
+    search = replace(byte_dedup.byte_search(30), split_above=limit, shard_contexts=40)
     found = with_repeats(spark.createDataFrame(rows, SCHEMA), search).mapInArrow(
         byte_dedup._digest, byte_dedup.RESULT_SCHEMA
     )
@@ -61,7 +61,7 @@ def test_bytes_match_brute_force(spark, limit):
 @pytest.mark.parametrize("limit", [1000, 2])
 def test_words_match_brute_force(spark, limit):
     rows = texts(6)
-    search = replace(word_dedup.word_search(8), group_limit=limit, shard_contexts=40)
+    search = replace(word_dedup.word_search(8), split_above=limit, shard_contexts=40)
     found = with_repeats(spark.createDataFrame(rows, SCHEMA), search).mapInArrow(
         word_dedup._digest, word_dedup.RESULT_SCHEMA
     )

@@ -32,12 +32,16 @@ class SuffixOrder:
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of suffixes ``a`` and ``b``, at most ``depth``."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.depth)
+        length = np.full(len(a), self.depth)
+        differ = np.flatnonzero(self.hashes.of(a, a + self.depth) != self.hashes.of(b, b + self.depth))
+        a, b = a[differ], b[differ]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.depth - 1)
         for _ in range(int(self.depth).bit_length()):
             middle = (low + high + 1) // 2
             same = self.hashes.of(a, a + middle) == self.hashes.of(b, b + middle)
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
+        length[differ] = low
+        return length
 
     def before(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Whether ``a`` sorts before ``b``; ``ties`` decides for equal ones."""

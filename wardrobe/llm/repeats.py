@@ -3,13 +3,12 @@
 Each run of windows is reduced to an anchor chosen by content, so only about one
 narrow row per hundred symbols is shuffled:
 
-1. An anchor seen once rules out its windows. Anchors whose whole surroundings
-   recur settle all their windows at once. Both are plain counts.
-2. What is left lies at the edges of shared passages. There, one copy of each
-   distinct surrounding goes to shards, in which an index of the caller's choice
-   decides window by window.
+1. An anchor seen once rules out its windows. This is a plain count.
+2. Of each distinct surrounding of the other anchors, two copies (or the only one)
+   go to shards, in which an index of the caller's choice compares the symbols and
+   decides window by window. Its verdict holds for all copies.
 3. An anchor with very many distinct surroundings would overload a shard. Its
-   windows are counted one by one instead, which Spark combines before the shuffle.
+   windows are spread over all shards by their content, two copies of each.
 """
 
 from __future__ import annotations
@@ -19,18 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardrobe.llm.hashing import PrefixHash, blocks, mix, window_anchors
 from wardrobe.llm.storage import materialise
 from wardrobe.session import ship_package
 
-ANCHOR_SCHEMA = "doc_id long, text_hash int, key long, around long, first int, last int, at int"
-CONTEXT_SCHEMA = "key long, copies long, doc_id long, text_hash int, first int, at int, windows int, symbols binary"
-WINDOW_SCHEMA = "key long, copies long, doc_id long, text_hash int, start int, content long"
-ANCHOR_PLACE = ("doc_id", "text_hash", "first", "last")
-SPAN_SCHEMA = "doc_id long, text_hash int, start int, stop int"
+ANCHOR_SCHEMA = "doc_id long, text_hash long, key long, around long, first int, last int, at int"
+CONTEXT_SCHEMA = "key long, around long, at int, windows int, symbols binary"
+WINDOW_SCHEMA = "key long, around long, start int, content long"
+SPAN_SCHEMA = "key long, around long, start int, stop int"
 
 
 @dataclass(frozen=True)
@@ -38,7 +36,6 @@ class Context:
     """The surroundings that a shard receives: ``symbols`` holds ``windows`` windows."""
 
     key: np.ndarray
-    copies: np.ndarray
     anchor: np.ndarray
     start: np.ndarray
     windows: np.ndarray
@@ -57,9 +54,9 @@ class WindowSearch:
 
     ``read`` turns a text column into one symbol sequence with each row's
     bounds, ``codes`` gives 64-bit codes for symbols, and ``repeated`` flags the
-    windows of a shard that occur in it more than once. ``group_limit`` bounds
-    the distinct surroundings of one anchor that enter a shard, and
-    ``shard_contexts`` the mean number in a shard.
+    windows of a shard that occur in it more than once. An anchor with over
+    ``split_above`` distinct surroundings is split over all shards, and
+    ``shard_contexts`` is the mean number of surroundings in a shard.
     """
 
     window: int
@@ -67,14 +64,14 @@ class WindowSearch:
     read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
     codes: Callable[[np.ndarray], np.ndarray]
     repeated: Callable[[Context, int], np.ndarray]
-    group_limit: int = 1000
+    split_above: int = 1000
     shard_contexts: int = 2000
 
 
 def with_text_hash(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, text``: the first two tell rows apart even if ids repeat."""
     return documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), "text"
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
     )
 
 
@@ -113,6 +110,10 @@ def _anchors(search: WindowSearch):
     return scan
 
 
+def _pieces(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    return pa.array([data[a : a + n].tobytes() for a, n in zip(start, size, strict=True)], pa.binary())
+
+
 def _contexts(search: WindowSearch):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,72 +122,60 @@ def _contexts(search: WindowSearch):
             each = wanted.flatten()
             rows = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy())
             first, last, at = (each.field(n).to_numpy() for n in ("first", "last", "at"))
-            begin = starts[rows] + first
+            begin, size = starts[rows] + first, last - first + search.window
             for i in range(0, len(rows), 4096):
                 part = slice(i, i + 4096)
                 yield pa.RecordBatch.from_arrays(
                     [
                         each.field("key")[part],
-                        each.field("copies")[part],
-                        batch.column("doc_id").take(pa.array(rows[part])),
-                        batch.column("text_hash").take(pa.array(rows[part])),
-                        each.field("first")[part],
+                        each.field("around")[part],
                         pa.array((at - first)[part].astype(np.int32)),
                         pa.array((last - first + 1)[part].astype(np.int32)),
-                        pa.array(
-                            [
-                                data[b : b + n].tobytes()
-                                for b, n in zip(begin[part], (last - first + search.window)[part], strict=True)
-                            ],
-                            pa.binary(),
-                        ),
+                        _pieces(data, begin[part], size[part]),
                     ],
-                    names=["key", "copies", "doc_id", "text_hash", "first", "at", "windows", "symbols"],
+                    names=["key", "around", "at", "windows", "symbols"],
                 )
 
     return cut
 
 
 def _load(table: pa.Table | pa.RecordBatch, dtype: np.dtype) -> Context:
-    data = b"".join(table.column("symbols").to_pylist())
-    windows = table.column("windows").to_numpy()
-    sizes = np.array([len(x) for x in table.column("symbols").to_pylist()], np.int64) // dtype.itemsize
+    pieces = table.column("symbols").to_pylist()
+    sizes = np.array([len(x) for x in pieces], np.int64) // dtype.itemsize
     return Context(
         key=table.column("key").to_numpy(),
-        copies=table.column("copies").to_numpy(),
         anchor=table.column("at").to_numpy().astype(np.int64),
         start=np.cumsum(sizes) - sizes,
-        windows=windows.astype(np.int64),
-        symbols=np.frombuffer(data, dtype),
+        windows=table.column("windows").to_numpy().astype(np.int64),
+        symbols=np.frombuffer(b"".join(pieces), dtype),
     )
 
 
-def _spans(table, owner: np.ndarray, place: np.ndarray, window: int) -> list[pa.Array]:
-    """Spans covered by flagged windows; windows next to each other share one."""
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(owner)) - 1 if len(first) else first
-    rows = pa.array(owner[first])
-    base = table.column("first").to_numpy()[owner[first]]
-    return [
-        table.column("doc_id").take(rows),
-        table.column("text_hash").take(rows),
-        pa.array((base + place[first]).astype(np.int32)),
-        pa.array((base + place[last] + window).astype(np.int32)),
-    ]
-
-
 def _resolve(search: WindowSearch, dtype: np.dtype):
     def shard(table: pa.Table) -> pa.Table:
+        """Spans of repeated windows in each distinct surrounding; windows next to each other share one."""
         table = table.combine_chunks()
         contexts = _load(table, dtype)
+        around = table.column("around").to_numpy()
+        order = np.lexsort((around, contexts.key))
+        copy = (np.diff(contexts.key[order]) == 0) & (np.diff(around[order]) == 0)
+        leads = np.ones(len(order), bool)
+        leads[order[1:][copy]] = False
+
         owner, position = contexts.positions()
-        flagged = search.repeated(contexts, search.window) & (contexts.copies[owner] == 1)
-        owner, position = owner[flagged], position[flagged]
+        flagged = search.repeated(contexts, search.window) & leads[owner]
+        owner, place = owner[flagged], (position - contexts.start[owner])[flagged]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
+        last = np.append(new[1:], True)[: len(new)]
         return pa.Table.from_arrays(
-            _spans(table, owner, position - contexts.start[owner], search.window),
-            names=["doc_id", "text_hash", "start", "stop"],
+            [
+                pa.array(contexts.key[owner[new]]),
+                pa.array(around[owner[new]]),
+                pa.array(place[new].astype(np.int32)),
+                pa.array((place[last] + search.window).astype(np.int32)),
+            ],
+            names=["key", "around", "start", "stop"],
         )
 
     return shard
@@ -198,20 +187,88 @@ def _window_hashes(search: WindowSearch, dtype: np.dtype):
             contexts = _load(batch, dtype)
             owner, position = contexts.positions()
             hashes = PrefixHash(search.codes(contexts.symbols))
-            place = position - contexts.start[owner]
             rows = pa.array(owner)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(n).take(rows) for n in ("key", "copies", "doc_id", "text_hash")),
-                    pa.array((batch.column("first").to_numpy()[owner] + place).astype(np.int32)),
+                    batch.column("key").take(rows),
+                    batch.column("around").take(rows),
+                    pa.array((position - contexts.start[owner]).astype(np.int32)),
                     pa.array(_signed(mix(hashes.of(position, position + search.window)))),
                 ],
-                names=["key", "copies", "doc_id", "text_hash", "start", "content"],
+                names=["key", "around", "start", "content"],
             )
 
     return emit
 
 
+def _single_windows(search: WindowSearch, dtype: np.dtype):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts = _load(batch, dtype)
+            wanted = batch.column("wanted")
+            each = wanted.flatten()
+            rows = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy())
+            begin = contexts.start[rows] + each.field("start").to_numpy()
+            for i in range(0, len(rows), 4096):
+                some = begin[i : i + 4096]
+                content = each.field("content")[i : i + 4096]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        content,
+                        content,
+                        pa.array(np.zeros(len(some), np.int32)),
+                        pa.array(np.ones(len(some), np.int32)),
+                        _pieces(contexts.symbols, some, np.full(len(some), search.window)),
+                    ],
+                    names=["key", "around", "at", "windows", "symbols"],
+                )
+
+    return cut
+
+
+def _two_copies(rows: DataFrame, by: list[str], place: list[str]) -> DataFrame:
+    """``by`` and the ``place`` of the first and last row of each group, once if they are equal."""
+    ends = (F.min(F.struct(*place)), F.max(F.struct(*place)))
+    return (
+        rows.groupBy(*by)
+        .agg(F.count("*").alias("copies"), F.array_distinct(F.array(*ends)).alias("ends"))
+        .select(*by, "copies", "ends")
+    )
+
+
+def _verdicts(contexts: DataFrame, search: WindowSearch, dtype: np.dtype, shards: int) -> DataFrame:
+    return contexts.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInArrow(
+        _resolve(search, dtype), SPAN_SCHEMA
+    )
+
+
+def _split_verdicts(contexts: DataFrame, search: WindowSearch, dtype: np.dtype) -> DataFrame:
+    """Verdicts on ``contexts`` whose windows are dealt to shards one by one, by content."""
+    windows = materialise(contexts.mapInArrow(_window_hashes(search, dtype), WINDOW_SCHEMA), "windows")
+    wanted = (
+        _two_copies(windows, ["key", "content"], ["around", "start"])
+        .where("copies > 1")
+        .select("key", "content", F.explode("ends").alias("end"))
+        .groupBy("key", "end.around")
+        .agg(F.collect_list(F.struct("content", "end.start")).alias("wanted"))
+    )
+    single = materialise(
+        contexts.join(wanted, ["key", "around"]).mapInArrow(_single_windows(search, dtype), CONTEXT_SCHEMA), "single"
+    )
+    shards = 1 + single.count() // search.shard_contexts
+    repeated = _verdicts(single, search, dtype, shards).select(F.col("key").alias("content"))
+    run = F.col("start") - F.row_number().over(Window.partitionBy("key", "around").orderBy("start"))
+    return (
+        windows.join(repeated, "content")
+        .select("key", "around", "start")
+        .distinct()
+        .withColumn("run", run)
+        .groupBy("key", "around", "run")
+        .agg(F.min("start").alias("start"), (F.max("start") + search.window).alias("stop"))
+        .drop("run")
+    )
+
+
 def repeated_spans(documents: DataFrame, search: WindowSearch) -> DataFrame:
     """Spans (doc_id, text_hash, start, stop) that repeated windows cover.
 
@@ -221,59 +278,35 @@ def repeated_spans(documents: DataFrame, search: WindowSearch) -> DataFrame:
     ship_package(documents.sparkSession)
     dtype = search.read(pa.array([""]))[0].dtype
     anchors = documents.mapInArrow(_anchors(search), ANCHOR_SCHEMA)
-    recurring = (
-        anchors.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-        .where("n > 1")
-        .select("key", (F.col("low") != F.col("high")).alias("mixed"))
-    )
+    recurring = anchors.groupBy("key").count().where("count > 1").select("key")
     hits = materialise(anchors.join(materialise(recurring, "anchors"), "key"), "hits")
-    settled = hits.where("not mixed")
-
-    mixed = hits.where("mixed")
-    distinct = materialise(
-        mixed.groupBy("key", "around").agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct("doc_id", "text_hash", "first", "last", "at")).alias("one"),
-        ),
-        "surroundings",
-    )
-    copied = mixed.join(distinct.where("copies > 1").select("key", "around"), ["key", "around"])
 
+    surroundings = materialise(
+        _two_copies(hits, ["key", "around"], ["doc_id", "text_hash", "first", "last", "at"]), "surroundings"
+    )
     wanted = (
-        distinct.select("key", "copies", "one.*")
+        surroundings.select("key", "around", F.explode("ends").alias("end"))
+        .select("key", "around", "end.*")
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("key", "copies", "first", "last", "at")).alias("wanted"))
+        .agg(F.collect_list(F.struct("key", "around", "first", "last", "at")).alias("wanted"))
     )
     same = documents["doc_id"].eqNullSafe(wanted["doc_id"]) & (documents["text_hash"] == wanted["text_hash"])
     contexts = materialise(
-        documents.join(wanted, same)
-        .select(documents["doc_id"], documents["text_hash"], "text", "wanted")
-        .mapInArrow(_contexts(search), CONTEXT_SCHEMA),
+        documents.join(wanted, same).select("text", "wanted").mapInArrow(_contexts(search), CONTEXT_SCHEMA),
         "contexts",
     )
-    crowded_keys = materialise(
-        distinct.groupBy("key").count().where(F.col("count") > search.group_limit).select("key"), "crowded"
+    crowded = materialise(
+        surroundings.groupBy("key").count().where(F.col("count") > search.split_above).select("key"), "crowded"
     )
     shards = 1 + contexts.count() // search.shard_contexts
-    in_shards = (
-        contexts.join(crowded_keys, "key", "left_anti")
-        .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)))
-        .applyInArrow(_resolve(search, dtype), SPAN_SCHEMA)
-    )
-    windows = materialise(
-        contexts.join(crowded_keys, "key", "left_semi").mapInArrow(_window_hashes(search, dtype), WINDOW_SCHEMA),
-        "windows",
+    spans = _verdicts(contexts.join(crowded, "key", "left_anti"), search, dtype, shards).unionByName(
+        _split_verdicts(contexts.join(crowded, "key", "left_semi"), search, dtype)
     )
-    counted = windows.groupBy("key", "content").count().where("count > 1").drop("count")
-    one_by_one = windows.where("copies = 1").join(counted, ["key", "content"])
-    whole = settled.select(*ANCHOR_PLACE).unionByName(copied.select(*ANCHOR_PLACE))
-    return (
-        whole.select("doc_id", "text_hash", F.col("first").alias("start"), (F.col("last") + search.window).alias("stop"))
-        .unionByName(in_shards)
-        .unionByName(
-            one_by_one.select("doc_id", "text_hash", "start", (F.col("start") + search.window).alias("stop"))
-        )
+    return hits.join(materialise(spans, "spans"), ["key", "around"]).select(
+        "doc_id",
+        "text_hash",
+        (F.col("first") + F.col("start")).alias("start"),
+        (F.col("first") + F.col("stop")).alias("stop"),
     )
 
 
@@ -283,7 +316,7 @@ def with_repeats(documents: DataFrame, search: WindowSearch) -> DataFrame:
     spans = (
         repeated_spans(documents, search)
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     )
     same = documents["doc_id"].eqNullSafe(spans["doc_id"]) & (documents["text_hash"] == spans["text_hash"])
     return documents.join(spans, same, "left").select(documents["doc_id"], "text", "spans")

@@ -83,31 +83,42 @@ class FMIndex:
         return shift + self._descend(symbol, low), shift + self._descend(symbol, high)
 
 
-def matching_statistics(index: FMIndex, symbols: np.ndarray, ends: np.ndarray, limit: int) -> np.ndarray:
-    """Longest stretch, up to ``limit``, that ends before each of ``ends`` and occurs twice."""
+def matching_statistics(index: FMIndex, symbols: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Longest stretch, up to each one's limit, that ends before each of ``ends`` and occurs twice."""
     length = np.zeros(len(ends), np.int64)
     active = np.arange(len(ends))
     low, high = np.zeros(len(ends), np.int64), np.full(len(ends), index.size)
-    for step in range(1, limit + 1):
+    step = 0
+    while len(active):
+        step += 1
         low, high = index.extend(symbols[ends[active] - step], low, high)
         twice = high - low > 1
-        active, low, high = active[twice], low[twice], high[twice]
-        length[active] = step
+        length[active[twice]] = step
+        more = twice & (limits[active] > step)
+        active, low, high = active[more], low[more], high[more]
     return length
 
 
 def repeated_by_index(contexts: Context, window: int) -> np.ndarray:
-    """Flag the windows that the shard holds more than once."""
+    """Flag the windows that the shard holds more than once.
+
+    One search from the end of each passage settles the windows within its match;
+    the windows before it are searched one by one.
+    """
     owner, position = contexts.positions()
     _, symbols = np.unique(contexts.symbols, return_inverse=True)
-    begins = contexts.start
-    spaced = np.insert(symbols + 1, begins, 0)  # 0 parts the passages
+    spaced = np.insert(symbols + 1, contexts.start, 0)  # 0 parts the passages
     shifted = position + owner + 1
-    index = FMIndex(spaced, window)
-    queries = np.flatnonzero(contexts.copies[owner] == 1)
-    flags = np.zeros(len(owner), bool)
+    sizes = contexts.windows + window - 1
+    index = FMIndex(spaced, int(sizes.max(initial=window)))
+    ends = contexts.start + np.arange(len(sizes)) + 1 + sizes
+    matched = matching_statistics(index, spaced, ends, sizes)
+    flags = shifted >= (ends - matched)[owner]
+    flags &= (matched >= window)[owner]
+    queries = np.flatnonzero(~flags)
     for part in np.array_split(queries, 1 + len(queries) // 100_000):
-        flags[part] = matching_statistics(index, spaced, shifted[part] + window, window) >= window
+        limits = np.full(len(part), window)
+        flags[part] = matching_statistics(index, spaced, shifted[part] + window, limits) >= window
     return flags
 
 
