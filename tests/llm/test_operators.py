@@ -58,6 +58,35 @@ def test_repeated_words_count_each_word_once():
     assert quality.measure(text) == (10, 16, 1, 3, 0, 6)
 
 
+def test_quality_counts_match_brute_force():
+    rng = random.Random(3)
+    for n in (0, 1, 2, 3, 10, 60, 300):
+        words = rng.choices(["a", "bé", "c#", "|"], k=n)
+        text = "".join(w + rng.choice(" \n\t") for w in words)
+        triples = [tuple(words[i : i + 3]) for i in range(n - 2)]
+        repeated = {i + k for i, t in enumerate(triples) if triples.count(t) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if line.split()]
+        again = sum(line in lines[:i] for i, line in enumerate(lines))
+        symbols = sum(w in ("c#", "|") for w in words)
+        assert quality.measure(text) == (n, len("".join(words)), symbols, len(lines), again, len(repeated))
+
+
+def test_quality_cutoffs_follow_the_source(spark):
+    """Made up: news without symbols, and code in which every eighth to fourth word has one."""
+    rng = random.Random(4)
+
+    def text(i, share):
+        words = prose(i, rng.randint(60, 240)).split()
+        return " ".join(w + "#" * (rng.random() < share) for w in words)
+
+    rows = [(i, text(i, 0), "en", "news", None) for i in range(450)]
+    rows += [(i, text(i, rng.uniform(0.12, 0.25)), "en", "code", None) for i in range(1000, 1110)]
+    rows += [(2000, text(1, 0.2), "en", "news", None), (2001, text(1, 0.2), "en", "code", None)]
+    rows += [(2002, text(1, 0.01) + " #", "en", "news", None)]
+    kept = {r.doc_id: r.kept for r in quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not kept.pop(2000) and all(kept.values())
+
+
 def test_near_duplicates(docs, none):
     rows = {(r.doc_id, r.class_id, r.class_size) for r in near_duplicates.duplicate_classes(docs).collect()}
     assert {(0, 0, 2), (40, 0, 2), (1, 1, 2), (41, 1, 2), (7, 7, 2), (44, 44, 1), (45, 45, 1)} <= rows

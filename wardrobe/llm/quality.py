@@ -17,14 +17,14 @@ SYMBOLS = re.compile(r"[#*$%&|<>]")
 MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 NAMES = [column.split()[0] for column in MEASURES.split(", ")]
 
-#: Rate: (count, per, tolerance). The tolerance is the least width that the
-#: usual range of a rate is taken to have, so that groups whose documents are
-#: all alike don't reject the first that differs a little.
+#: Rate: (count, per, reach, least spread). A rate is unusual when it lies more than
+#: ``reach`` spreads outside the middle half of a group, on a logarithmic scale.
+#: The least spread only matters where nearly all documents are alike.
 RATES = {
-    "word_length": ("word_chars", "n_words", 2.0),
-    "symbol_rate": ("n_symbols", "n_words", 0.05),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.2),
-    "repeated_words": ("n_repeat_words", "n_words", 0.15),
+    "word_length": ("word_chars", "n_words", 5.0, 0.02),
+    "symbol_rate": ("n_symbols", "n_words", 2.0, 0.5),
+    "repeated_lines": ("n_dup_lines", "n_lines", 1.5, 0.5),
+    "repeated_words": ("n_repeat_words", "n_words", 3.0, 0.5),
 }
 
 
@@ -50,14 +50,26 @@ def _measure_all(text: pd.Series) -> pd.DataFrame:
 
 
 def _rate(count: str, per: str) -> Column:
-    return F.col(count) / F.greatest(F.col(per), F.lit(1))
+    """Logarithm of the rate. One is added to both counts, so that documents without a
+    symbol or a repeat still spread by their length: fewer words say less about the rate."""
+    return F.log((F.col(count) + 1) / (F.col(per) + 1))
 
 
-def cutoffs(measured: DataFrame, reach: float, least: int) -> DataFrame:
+def _range(sketch: str, rate: str) -> tuple[Column, Column]:
+    """Lowest and highest usual value of ``rate`` by the quantiles of a group's sketch."""
+    _, _, reach, least_spread = RATES[rate]
+    low, high = (F.kll_sketch_get_quantile_double(f"{sketch}.{rate}", F.lit(q)) for q in (0.25, 0.75))
+    margin = reach * F.greatest(high - low, F.lit(least_spread))
+    return low - margin, high + margin
+
+
+def cutoffs(measured: DataFrame, least: int) -> DataFrame:
     """Usual range of each rate by ``lang`` and ``source``, from mergeable quantile sketches.
 
-    The sketches of a language's sources are merged for sources with fewer than
-    ``least`` documents, and those of all languages for smaller languages.
+    The range of a language merges the sketches of its sources, or those of all
+    languages if it has fewer than ``least`` documents. A source with at least
+    ``least`` documents widens that range by its own. It never narrows it, so
+    that many copies of one text in a source don't make its other texts unusual.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
@@ -80,16 +92,14 @@ def cutoffs(measured: DataFrame, reach: float, least: int) -> DataFrame:
         .select(
             "lang",
             "source",
-            F.when(F.col("n") >= least, F.struct(*RATES))
-            .otherwise(F.coalesce("by_lang", "overall"))
-            .alias("sketch"),
+            F.coalesce("by_lang", "overall").alias("wide"),
+            F.when(F.col("n") >= least, F.struct(*RATES)).alias("own"),
         )
     )
     limits = []
-    for name, (_, _, tolerance) in RATES.items():
-        low, high = (F.kll_sketch_get_quantile_double(f"sketch.{name}", F.lit(q)) for q in (0.25, 0.75))
-        margin = reach * F.greatest(high - low, F.lit(tolerance))
-        limits += [(low - margin).alias(f"{name}_low"), (high + margin).alias(f"{name}_high")]
+    for name in RATES:
+        (low, high), (own_low, own_high) = _range("wide", name), _range("own", name)
+        limits += [F.least(low, own_low).alias(f"{name}_low"), F.greatest(high, own_high).alias(f"{name}_high")]
     return materialise(
         chosen.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *limits), "cutoffs"
     )
@@ -104,35 +114,36 @@ def measured_documents(documents: DataFrame) -> DataFrame:
     return own.select("*", measures).select(*own.columns, "measured.*").withColumn("base_failed", fails)
 
 
-def judge_measured(measured: DataFrame, reach: float = 3.0, least: int = 100) -> DataFrame:
+def judge_measured(measured: DataFrame, least: int = 100) -> DataFrame:
     """``measured`` with ``kept``, the verdict that ``judge_documents`` describes.
 
     The rows are written once, since both the cutoffs and the verdicts need them.
     """
     measured = materialise(measured, "measures")
-    limits = cutoffs(measured.where("not base_failed"), reach, least)
+    limits = cutoffs(measured.where("not base_failed"), least)
     same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     within = F.lit(True)
-    for name, (count, per, _) in RATES.items():
-        within &= _rate(count, per).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+    for name, (count, per, _, _) in RATES.items():
+        within &= (F.col(count) == 0) | (_rate(count, per) <= F.col(f"{name}_high"))
+    within &= _rate("word_chars", "n_words") >= F.col("word_length_low")
     return measured.join(limits, same, "left").select(
         *measured.columns,
         (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"),
     )
 
 
-def judge_documents(documents: DataFrame, reach: float = 3.0, least: int = 100) -> DataFrame:
+def judge_documents(documents: DataFrame, least: int = 100) -> DataFrame:
     """``documents`` with their measures, ``base_failed`` and ``kept``.
 
     A document fails outright with fewer than 50 words, or when over half of its
-    words lie in three-word sequences that it repeats. The others are kept while
-    each rate lies within ``reach`` widths of the middle half of their group's
-    documents, the group being their language and source. Null languages and
-    sources are groups of their own; null and empty texts fail; repeated rows
-    are judged alike. Other columns pass through, save those named like a
+    words lie in three-word sequences that it repeats. The others are kept unless
+    their words are unusually long or short, or they have unusually many symbols,
+    repeated lines or repeated words, compared with the documents of their language
+    and source (see ``cutoffs``). Null languages and sources are groups of their
+    own; null and empty texts fail; repeated rows are judged alike. Other columns pass through, save those named like a
     measure, which are replaced.
     """
-    return judge_measured(measured_documents(documents), reach, least)
+    return judge_measured(measured_documents(documents), least)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
