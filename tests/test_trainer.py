@@ -119,3 +119,10 @@ def test_rounds_that_draw_no_rows_are_skipped(spark, scratch):
     assert [h[1] for h in res.history] == [3, 3]
     resumed = fit_classifier(spark, rows, TrainConfig(epochs=2, shards=2, rounds_per_epoch=9), state_dir=f"{scratch}/s")
     assert np.array_equal(resumed.model.w1, res.model.w1)
+
+
+def test_large_training_sets_get_more_shards(spark, striped, monkeypatch):
+    assert training.training_config(spark, striped, seed=4).shards == TrainConfig.shards
+    monkeypatch.setattr(training, "IMAGES_PER_SHARD", 100)
+    cfg = training.training_config(spark, striped, seed=4)
+    assert 6 <= cfg.shards <= 8  # 700 images, counted approximately

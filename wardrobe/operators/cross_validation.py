@@ -1,15 +1,14 @@
 """Cross-validation of the classifier: many models trained side by side.
 
 Each image belongs to one fold, by a hash of its id. For every learning rate and fold
-a model learns from the other folds. All models of an epoch train in one Spark job
-over the same checkpointed rows: each reads the shards it needs, so no row is copied.
+a model learns from the other folds. All models of an epoch train in one pass over the
+checkpointed rows, which are read and sorted once for all of them.
 The images of a fold are then scored by the models that have not seen them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,24 +53,21 @@ def _train_all(spark: SparkSession, prepared: DataFrame, trials: list[tuple[Trai
     steps = np.zeros(len(trials))
     for epoch in range(1, config.epochs + 1):
         order = F.xxhash64("image_id", F.lit(epoch), F.lit(config.seed))
-        shared = [spark.sparkContext.broadcast((*state[i], steps[i])) for i in range(len(trials))]
-        trained = [
-            prepared.where(fold_of(folds, config.seed) != fold)
-            .sortWithinPartitions("shard", order, "image_id")
-            .select("shard", "label", "x")
-            .mapInArrow(_train_partitions(shared[i], cfg), SHARD_OUTPUT)
-            .withColumn("chunk", F.col("chunk") + i * N_CHUNKS)
-            for i, (cfg, fold) in enumerate(trials)
-        ]
-        averaged = reduce(DataFrame.union, trained).groupBy("chunk").applyInPandas(_average, STATE)
+        shared = spark.sparkContext.broadcast([(*state[i], steps[i]) for i in range(len(trials))])
+        averaged = (
+            prepared.sortWithinPartitions("shard", order, "image_id")
+            .select("shard", "label", "x", fold_of(folds, config.seed).cast("int").alias("fold"))
+            .mapInArrow(_train_partitions(shared, trials), SHARD_OUTPUT)
+            .groupBy("chunk")
+            .applyInPandas(_average, STATE)
+        )
         table = averaged.select("chunk", "w", "m", "v", "t").toArrow().sort_by("chunk")  # a few models in size
         model = table["chunk"].to_numpy() // N_CHUNKS
         for i in np.unique(model).tolist():  # a model without images stays as it is
             rows = table.filter(pa.array(model == i))
             state[i] = np.stack([rows[c].combine_chunks().flatten().to_numpy() for c in "wmv"])
             steps[i] += rows["t"][0].as_py()
-        for broadcast in shared:
-            broadcast.unpersist()
+        shared.unpersist()
     return state[:, 0]
 
 

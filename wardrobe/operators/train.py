@@ -48,6 +48,9 @@ N_W1 = HIDDEN * INPUTS
 N_PARAMS = N_W1 + HIDDEN + CLASSES * HIDDEN + CLASSES
 CHUNK = 4096
 N_CHUNKS = math.ceil(N_PARAMS / CHUNK)
+# Below these the numbers don't matter, and single-precision arithmetic on ever smaller ones is slow.
+NEGLIGIBLE = 1e-12
+SMALLEST_MOMENT = 1e-30
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class TrainConfig:
     beta2: float = 0.999
     epsilon: float = 1e-8
     seed: int = 0
-    shards: int = 2  # trained side by side, whatever the number of rows; 1 is sequential Adam
+    shards: int = 2  # trained side by side; 1 is sequential Adam
     rounds_per_epoch: int = 1
 
 
@@ -117,6 +120,7 @@ def loss_and_gradient(flat: np.ndarray, x: np.ndarray, y: np.ndarray, grad: np.n
     z2 = h @ w2.T + b2
     m = z2.max(axis=1, keepdims=True)
     e = np.exp(z2 - m)
+    e[e < NEGLIGIBLE] = 0.0
     s = e.sum(axis=1, keepdims=True)
     rows = np.arange(n)
     losses = (m[:, 0] + np.log(s[:, 0])) - z2[rows, y]
@@ -143,6 +147,7 @@ class ShardTrainer:
         self.t = float(t)
         self.cfg = cfg
         self.grad = np.zeros_like(self.p)
+        self.scratch = np.empty_like(self.p)
         self.buf_x: list[np.ndarray] = []
         self.buf_y: list[np.ndarray] = []
         self.buffered = 0
@@ -159,14 +164,23 @@ class ShardTrainer:
         self.n += x.shape[0]
         self.steps += 1
         self.t += 1.0
-        g = self.grad
+        g, scratch = self.grad, self.scratch
+        np.multiply(g, 1.0 - c.beta1, out=scratch)
+        scratch += SMALLEST_MOMENT
         self.m *= c.beta1
-        self.m += (1.0 - c.beta1) * g
+        self.m += scratch
+        g *= g
+        g *= 1.0 - c.beta2
+        g += SMALLEST_MOMENT
         self.v *= c.beta2
-        self.v += (1.0 - c.beta2) * (g * g)
-        m_hat = self.m / (1.0 - c.beta1**self.t)
-        v_hat = self.v / (1.0 - c.beta2**self.t)
-        self.p -= c.learning_rate * m_hat / (np.sqrt(v_hat) + c.epsilon)
+        self.v += g
+        # Both bias corrections are factors of the step, so they need no pass over the moments.
+        root = math.sqrt(1.0 - c.beta2**self.t)
+        np.sqrt(self.v, out=scratch)
+        scratch += c.epsilon * root
+        np.divide(self.m, scratch, out=scratch)
+        scratch *= c.learning_rate * root / (1.0 - c.beta1**self.t)
+        self.p -= scratch
 
     def feed(self, x: np.ndarray, y: np.ndarray):
         self.buf_x.append(x)
@@ -180,8 +194,8 @@ class ShardTrainer:
         full = (xs.shape[0] // b) * b
         for i in range(0, full, b):
             self._step(xs[i : i + b], ys[i : i + b])
-        self.buf_x = [xs[full:]]
-        self.buf_y = [ys[full:]]
+        self.buf_x = [xs[full:].copy()]
+        self.buf_y = [ys[full:].copy()]
         self.buffered = xs.shape[0] - full
 
     def finish(self):
@@ -257,20 +271,20 @@ class _PartitionSum:
             return
         if self.first_shard is None:
             self.first_shard = shard
-        self.w += tr.n * tr.p
-        self.m += tr.n * tr.m
-        self.v += tr.n * tr.v
+        self.w += tr.n * tr.p.astype(np.float64)
+        self.m += tr.n * tr.m.astype(np.float64)
+        self.v += tr.n * tr.v.astype(np.float64)
         self.n += tr.n
         self.steps += tr.n * tr.steps
         self.loss_sum += tr.loss_sum
         self.correct += tr.correct
 
-    def batch(self) -> pa.RecordBatch:
+    def batch(self, model: int) -> pa.RecordBatch:
         k = N_CHUNKS
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(np.full(k, self.first_shard, dtype=np.int32)),
-                pa.array(np.arange(k, dtype=np.int32)),
+                pa.array(np.arange(model * k, (model + 1) * k, dtype=np.int32)),
                 pa.array(np.full(k, self.n, dtype=np.int64)),
                 pa.array(np.full(k, self.steps)),
                 pa.array(np.full(k, self.loss_sum)),
@@ -283,11 +297,22 @@ class _PartitionSum:
         )
 
 
-def _train_partitions(bc, cfg: TrainConfig):
+def _train_partitions(bc, models: list[tuple[TrainConfig, int | None]]):
+    """Train ``models`` (configuration, fold that it must not see) in one pass over (shard, label, x, fold).
+
+    The broadcast holds their states. Training is in single precision, sums in double.
+    """
+
     def run(batches):
-        params, m, v, t = bc.value
-        current, trainer = None, None
-        total = _PartitionSum()
+        states = [(*(a.astype(np.float32) for a in arrays), t) for *arrays, t in bc.value]
+        current, trainers = None, []
+        totals = [_PartitionSum() for _ in models]
+
+        def finish_shard():
+            for total, trainer in zip(totals, trainers):
+                trainer.finish()
+                total.add(current, trainer)
+
         for rb in batches:
             shard = rb.column(0).to_numpy(zero_copy_only=False)
             labels = rb.column(1)
@@ -299,21 +324,21 @@ def _train_partitions(bc, cfg: TrainConfig):
             pixels = features_matrix(rb.column(2), INPUTS)
             if len(y) and (pixels.min() < 0 or pixels.max() > 255):
                 raise ValueError("pixel outside 0-255 among training rows")
-            x = pixels / 255.0
+            x = (pixels / 255.0).astype(np.float32)
+            fold = rb.column(3).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(np.diff(shard)) + 1
             for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(shard)]):
                 s = int(shard[lo])
                 if s != current:
-                    if trainer is not None:
-                        trainer.finish()
-                        total.add(current, trainer)
-                    current, trainer = s, ShardTrainer(params, m, v, t, cfg)
-                trainer.feed(x[lo:hi], y[lo:hi])
-        if trainer is not None:
-            trainer.finish()
-            total.add(current, trainer)
-        if total.n:
-            yield total.batch()
+                    finish_shard()
+                    current, trainers = s, [ShardTrainer(*state, cfg) for state, (cfg, _) in zip(states, models)]
+                for trainer, (_, unseen) in zip(trainers, models):
+                    rows = slice(lo, hi) if unseen is None else lo + np.flatnonzero(fold[lo:hi] != unseen)
+                    trainer.feed(x[rows], y[rows])
+        finish_shard()
+        for model, total in enumerate(totals):
+            if total.n:
+                yield total.batch(model)
 
     return run
 
@@ -458,15 +483,15 @@ def fit_classifier(
     for epoch in range(start + 1, last_epoch + 1):
         n_ep, loss_ep, correct_ep = 0, 0.0, 0
         for rnd in range(cfg.rounds_per_epoch):
-            bc = spark.sparkContext.broadcast((w, m, v, t))
+            bc = spark.sparkContext.broadcast([(w, m, v, t)])
             order = F.xxhash64("image_id", F.lit(epoch), F.lit(cfg.seed))
             rows = prepared
             if cfg.rounds_per_epoch > 1:
                 rows = rows.where(F.pmod(order, F.lit(cfg.rounds_per_epoch)) == rnd)
             trained = (
                 rows.sortWithinPartitions("shard", order, "image_id")
-                .select("shard", "label", "x")
-                .mapInArrow(_train_partitions(bc, cfg), SHARD_OUTPUT)
+                .select("shard", "label", "x", F.lit(0).alias("fold"))
+                .mapInArrow(_train_partitions(bc, [(cfg, None)]), SHARD_OUTPUT)
             )
             # Absolute step count and running epoch totals go into the state.
             averaged = (

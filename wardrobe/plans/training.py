@@ -3,7 +3,8 @@ a stopped run, sequential versus sharded agreement, and choosing the learning ra
 
 from __future__ import annotations
 
-from dataclasses import astuple
+import math
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wardrobe import schemas
 from wardrobe.operators import curate as cur
 from wardrobe.operators.cross_validation import cross_validate
 from wardrobe.operators.train import TrainConfig, fit_classifier
-from wardrobe.plans.common import curated
+from wardrobe.plans.common import curated, raw_images
 from wardrobe.plans.evaluation import evaluate_scored
 from wardrobe.functions.scoring import argmax, softmax
 from wardrobe.operators import forward
@@ -22,6 +23,7 @@ from wardrobe.sources import holdout as ho
 from wardrobe.sources import model_store, reports
 
 HISTORY_SCHEMA = "epoch int, n bigint, loss double, accuracy double"
+IMAGES_PER_SHARD = 100_000
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,9 +31,20 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.select_split(curated(spark, tables_dir, ["image"]), "train").select("image_id", "label", "image")
 
 
+def training_config(spark: SparkSession, tables_dir: str, seed: int) -> TrainConfig:
+    """Settings for all training images of a folder.
+
+    The number of shards follows the number of images, not the cluster: every shard
+    stays small enough for one task, and the same table gives the same model anywhere.
+    """
+    images = raw_images(spark, tables_dir).agg(F.approx_count_distinct("image_id")).first()[0]
+    return TrainConfig(seed=seed, shards=max(TrainConfig.shards, math.ceil(images / IMAGES_PER_SHARD)))
+
+
 def fit(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int = TrainConfig.shards) -> DataFrame:
     """Train and return the weights in the saved-model layout."""
-    result = fit_classifier(spark, training_rows(spark, tables_dir), TrainConfig(seed=seed, shards=shards))
+    cfg = TrainConfig(seed=seed, shards=shards)
+    result = fit_classifier(spark, training_rows(spark, tables_dir), cfg)
     return spark.createDataFrame(result.model.to_rows(), schemas.SAVED_UNIT)
 
 
@@ -129,9 +142,10 @@ def tune_classifier(spark: SparkSession, tables_dir: str, rates: tuple[float, ..
     """
     folder = folder or fresh_work_dir(spark, "tune_classifier")
     train = training_rows(spark, tables_dir)
-    scores = cross_validate(spark, train, rates, folds, TrainConfig(seed=seed))
+    cfg = training_config(spark, tables_dir, seed)
+    scores = cross_validate(spark, train, rates, folds, cfg)
     best = min(scores, key=lambda s: (-s.accuracy, s.loss, s.learning_rate))
-    result = fit_classifier(spark, train, TrainConfig(seed=seed, learning_rate=best.learning_rate))
+    result = fit_classifier(spark, train, replace(cfg, learning_rate=best.learning_rate))
     model_store.save_model(spark, result.model, f"{folder}/model")
     rows = [(*astuple(s), s is best) for s in scores]
     return spark.createDataFrame(rows, "learning_rate double, n bigint, loss double, accuracy double, chosen boolean")
