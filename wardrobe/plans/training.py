@@ -69,7 +69,7 @@ def run_train_job(spark: SparkSession, tables_dir: str, folder: str, seed: int =
                   cfg: TrainConfig | None = None) -> DataFrame:
     """Train on the valid training images, save model and holdout into
     ``folder``, and evaluate the saved model on the saved holdout."""
-    cfg = cfg or TrainConfig(seed=seed)
+    cfg = cfg or training_config(spark, tables_dir, seed)
     result = fit_classifier(spark, training_rows(spark, tables_dir), cfg, state_dir=f"{folder}/state")
     model_store.save_model(spark, result.model, f"{folder}/model")
     holdout_table(spark, tables_dir, f"{folder}/holdout")
