@@ -49,7 +49,7 @@ def fit(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int = Train
 
 
 def training_history(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    result = fit_classifier(spark, training_rows(spark, tables_dir), TrainConfig(seed=seed))
+    result = fit_classifier(spark, training_rows(spark, tables_dir), training_config(spark, tables_dir, seed))
     return spark.createDataFrame(result.history, HISTORY_SCHEMA)
 
 
