@@ -126,3 +126,12 @@ def test_large_training_sets_get_more_shards(spark, striped, monkeypatch):
     monkeypatch.setattr(training, "IMAGES_PER_SHARD", 100)
     cfg = training.training_config(spark, striped, seed=4)
     assert 6 <= cfg.shards <= 8  # 700 images, counted approximately
+
+
+def test_train_job_uses_a_shard_for_every_so_many_images(spark, striped, scratch, monkeypatch):
+    monkeypatch.setattr(training, "IMAGES_PER_SHARD", 200)
+    seen = []
+    real_fit = training.fit_classifier
+    monkeypatch.setattr(training, "fit_classifier", lambda s, r, cfg, **o: seen.append(cfg.shards) or real_fit(s, r, cfg, **o))
+    assert training.run_train_job(spark, striped, scratch, seed=0).first()["accuracy"] >= 0.5
+    assert seen == [4]
