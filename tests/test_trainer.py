@@ -126,6 +126,9 @@ def test_large_training_sets_get_more_shards(spark, striped, monkeypatch):
     monkeypatch.setattr(training, "IMAGES_PER_SHARD", 100)
     cfg = training.training_config(spark, striped, seed=4)
     assert 6 <= cfg.shards <= 8  # 700 images, counted approximately
+    units = training.fit(spark, striped, seed=4).orderBy("layer", "unit").collect()
+    again = fit_classifier(spark, training_rows(spark, striped), cfg).model.to_rows()
+    assert [list(u["weights"]) for u in units] == [list(r[-1]) for r in sorted(again)]
 
 
 def test_train_job_uses_a_shard_for_every_so_many_images(spark, striped, scratch, monkeypatch):

@@ -41,9 +41,9 @@ def training_config(spark: SparkSession, tables_dir: str, seed: int) -> TrainCon
     return TrainConfig(seed=seed, shards=max(TrainConfig.shards, math.ceil(images / IMAGES_PER_SHARD)))
 
 
-def fit(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int = TrainConfig.shards) -> DataFrame:
+def fit(spark: SparkSession, tables_dir: str, seed: int = 0, shards: int | None = None) -> DataFrame:
     """Train and return the weights in the saved-model layout."""
-    cfg = TrainConfig(seed=seed, shards=shards)
+    cfg = TrainConfig(seed=seed, shards=shards) if shards else training_config(spark, tables_dir, seed)
     result = fit_classifier(spark, training_rows(spark, tables_dir), cfg)
     return spark.createDataFrame(result.model.to_rows(), schemas.SAVED_UNIT)
 
