@@ -69,6 +69,19 @@ def test_near_duplicates_with_a_row_common_to_all_images(spark, scratch):
     assert len(got) == len(set(got)) and set(got) == brute_force(rows)
 
 
+def test_near_duplicates_that_differ_in_every_row(spark, scratch):
+    rows = planted_rows()
+    rng = np.random.default_rng(8)
+    for i, row in enumerate(rows[10:16]):  # made up: every pixel may change a little
+        noisy = np.array(row["image"]) + rng.integers(-3, 4, (28, 28))
+        rows.append(dict(row, image_id=7000 + i, image=noisy.clip(0, 255).tolist()))
+    synthetic.write_images(scratch, rows)
+    pairs = duplicates.near_duplicate_images(spark, scratch)
+    got = [(r["image_id_a"], r["image_id_b"], r["n_diff"], r["max_diff"], r["same_label"]) for r in pairs.collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_force(rows)
+    assert sum(b >= 7000 for _, b, *_ in got) == 6
+
+
 def test_exact_duplicates_group_copies(spark, scratch):
     rows = planted_rows()
     synthetic.write_images(scratch, rows)

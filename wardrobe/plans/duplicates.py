@@ -7,10 +7,17 @@ leak check is reduced to one row per grid before the join, so a common grid
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardrobe.operators.forward import features_matrix
 from wardrobe.plans.common import curated
+from wardrobe.session import fresh_work_dir, ship_package
 
 
 def _fingerprinted(valid: DataFrame) -> DataFrame:
@@ -77,79 +84,106 @@ def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MAX_PIXEL_DIFF = 3
-PIXELS = 28 * 28
+SIDE = 28
+CELL = 64  # pixel values that share a cell of a key
+SITES = [SIDE * (2 + 4 * row) + 2 + 4 * col for row in range(7) for col in range(7)]
+# Each site has its own cell borders, away from black and white, so an even area lies near few of them.
+BORDERS = 8 + np.arange(len(SITES)) * 37 % len(SITES)
+WEIGHTS = np.random.default_rng(0).integers(1, 2**62, len(SITES))
+PROBES = [SIDE * row + col for row in (6, 11, 16, 21) for col in (8, 12, 15, 19)]
+
+
+def _cell_keys(max_diff: int):
+    """Arrow UDF from the pixels at ``SITES`` to the key of their cells, then the
+    keys of all other cells that pixels at most ``max_diff`` away can lie in."""
+
+    @F.arrow_udf("array<long>")
+    def keys(pixels: pa.Array) -> pa.Array:
+        x = features_matrix(pixels, len(SITES)).astype(np.int64)
+        own, low, high = (
+            (values + BORDERS) // CELL for values in (x, np.maximum(x - max_diff, 0), np.minimum(x + max_diff, 255))
+        )
+        step = (low + high - 2 * own) * WEIGHTS  # to the key with the site's other cell, if it has two
+        image, key = np.arange(len(x)), (own * WEIGHTS).sum(axis=1)
+        for site in range(len(SITES)):
+            more = np.flatnonzero(step[image, site])
+            key = np.concatenate([key, key[more] + step[image[more], site]])
+            image = np.concatenate([image, image[more]])
+        ends = np.cumsum(np.bincount(image, minlength=len(x)))
+        return pa.ListArray.from_arrays(
+            pa.array(np.r_[0, ends].astype(np.int32)), pa.array(key[np.argsort(image, kind="stable")])
+        )
+
+    return keys
 
 
 def near_duplicate_pairs(valid: DataFrame, max_diff: int = MAX_PIXEL_DIFF) -> DataFrame:
     """Pairs of image ids whose pixels differ by at most ``max_diff`` at every
-    position and differ somewhere.
-
-    Blocking: a touched-up copy changes few pixels, so it leaves most image
-    rows byte-identical. Candidates are pairs of distinct pixel grids that
-    share an identical, non-constant image row; constant rows (background)
-    are not used as keys, so blank regions never form a block. Nearly blank
-    grids, which may have no other row, get one more key.
-
-    The pixel sums of a pair differ by at most ``784 * max_diff``. Every key
-    therefore carries a bucket of that width and is repeated for the next
-    bucket, which splits a row common to very many grids and loses no pair.
-    Exact copies are first collapsed to one grid, so repeated uploads never
-    multiply the candidates. Every candidate is then verified exactly, and
-    grids are expanded back to their image ids.
+    position and differ somewhere. No such pair is missed.
+
+    The pixels at 49 sites, cut into coarse cells, make the key of an image. One
+    image of a pair is looked up by its own key, the other one is listed under the
+    keys of all cells that its partner may lie in. Sixteen more pixels rule out
+    nearly all other images with the same key.
+
+    Up to there only keys and a few pixels move, once for each distinct grid. Whole
+    images are fetched for the remaining candidates, which are compared exactly,
+    and grids are expanded back to their image ids.
     """
-    # A 128-bit fingerprint names each distinct grid; blocks carry only it.
-    images = valid.select(
+    if not 0 < 2 * max_diff < CELL:
+        raise ValueError(f"max_diff must be positive and less than {CELL // 2}")
+    spark = valid.sparkSession
+    ship_package(spark)
+    folder = fresh_work_dir(spark, "near_duplicates")
+    grid = F.flatten("image").alias("grid")
+
+    def pixel(site: int) -> Column:
+        return F.get("grid", F.lit(site))
+
+    valid.select("image_id", "label", grid).select(
         "image_id",
         "label",
-        F.flatten("image").alias("grid"),
-    ).select("*", F.xxhash64("grid").alias("fp1"), F.xxhash64(F.lit(7), "grid").alias("fp2"))
-    grids = images.select("fp1", "fp2", "grid").dropDuplicates(["fp1", "fp2"])
-    row_of = F.transform(F.sequence(F.lit(0), F.lit(27)), lambda r: F.slice("grid", r * 28 + 1, 28))
-    uneven = F.filter(
-        F.transform(row_of, lambda row, r: F.struct(r.alias("r"), row.alias("row"))),
-        lambda x: F.array_min(x["row"]) != F.array_max(x["row"]),
+        F.xxhash64("grid").alias("fp1"),  # a 128-bit fingerprint names each distinct grid
+        F.xxhash64(F.lit(7), "grid").alias("fp2"),
+        _cell_keys(max_diff)(F.array(*map(pixel, SITES))).alias("keys"),
+        *[pixel(site).alias(f"p{site}") for site in PROBES],
+    ).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
+
+    probes = [f"p{site}" for site in PROBES]
+    grids = sketches.groupBy("fp1", "fp2").agg(
+        F.min("image_id").alias("id"), *[F.first(c).alias(c) for c in ("keys", *probes)]
     )
-    row_keys = F.transform(uneven, lambda x: F.xxhash64(x["r"], x["row"]))
-    # A partner of a constant grid has a pixel range of at most 2 * max_diff.
-    nearly_blank = F.array_max("grid") - F.array_min("grid") <= 2 * max_diff
-    total = F.aggregate("grid", F.lit(0), lambda acc, pixel: acc + pixel)
-    most = PIXELS * max_diff
-    keyed = grids.select(
-        "fp1",
-        "fp2",
-        total.alias("total"),
-        F.explode(F.when(nearly_blank, F.array_append(row_keys, F.lit(0))).otherwise(row_keys)).alias("row_key"),
-    )
-    bucket = F.floor(F.col("total") / (most + 1))
-    blocks = keyed.select("fp1", "fp2", "total", "row_key", F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
-    a = blocks.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), F.col("total").alias("ta"), "row_key", "bucket")
-    b = blocks.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), F.col("total").alias("tb"), "row_key", "bucket")
-    candidates = (
-        a.join(b, ["row_key", "bucket"])
-        .where((F.struct("a1", "a2") < F.struct("b1", "b2")) & (F.abs(F.col("ta") - F.col("tb")) <= most))
-        .select("a1", "a2", "b1", "b2")
-        .distinct()
-    )
-    ga = grids.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), F.col("grid").alias("grid_a"))
-    gb = grids.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), F.col("grid").alias("grid_b"))
+    a = grids.select(F.get("keys", F.lit(0)).alias("key"), "fp1", "fp2", "id", *probes).alias("a")
+    b = grids.select(F.explode("keys").alias("key"), "fp1", "fp2", "id", *probes).alias("b")
+    close = [F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) <= max_diff for c in probes]
+    a.join(b, reduce(and_, close, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))).select(
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("id", "fp1", "fp2")]
+    ).write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+
+    wanted = candidates.select(F.explode(F.array("a_id", "b_id")).alias("image_id")).distinct()
+    images = valid.join(wanted, "image_id", "left_semi").select("image_id", grid)
     diffs = F.zip_with("grid_a", "grid_b", lambda x, y: F.abs(x - y))
     verified = (
-        candidates.join(ga, ["a1", "a2"])
-        .join(gb, ["b1", "b2"])
-        .select("a1", "a2", "b1", "b2", F.array_max(diffs).alias("max_diff"),
+        candidates.join(images.select(F.col("image_id").alias("a_id"), F.col("grid").alias("grid_a")), "a_id")
+        .join(images.select(F.col("image_id").alias("b_id"), F.col("grid").alias("grid_b")), "b_id")
+        .select("a_fp1", "a_fp2", "b_fp1", "b_fp2", F.array_max(diffs).alias("max_diff"),
                 F.size(F.filter(diffs, lambda d: d > 0)).alias("n_diff"))
         .where((F.col("max_diff") <= max_diff) & (F.col("max_diff") > 0))
     )
-    ids = images.select("fp1", "fp2", "image_id", "label")
-    ia = ids.select(F.col("fp1").alias("a1"), F.col("fp2").alias("a2"), F.col("image_id").alias("x"), F.col("label").alias("lx"))
-    ib = ids.select(F.col("fp1").alias("b1"), F.col("fp2").alias("b2"), F.col("image_id").alias("y"), F.col("label").alias("ly"))
-    pairs = verified.join(ia, ["a1", "a2"]).join(ib, ["b1", "b2"])
+    ia, ib = (
+        sketches.select(F.col("fp1").alias(f"{side}_fp1"), F.col("fp2").alias(f"{side}_fp2"),
+                        F.col("image_id").alias(f"{side}_id"), F.col("label").alias(f"{side}_label"))
+        for side in "ab"
+    )
+    pairs = verified.join(ia, ["a_fp1", "a_fp2"]).join(ib, ["b_fp1", "b_fp2"])
     return pairs.select(
-        F.least("x", "y").alias("image_id_a"),
-        F.greatest("x", "y").alias("image_id_b"),
+        F.least("a_id", "b_id").alias("image_id_a"),
+        F.greatest("a_id", "b_id").alias("image_id_b"),
         F.col("n_diff").cast("int").alias("n_diff"),
         F.col("max_diff").cast("int").alias("max_diff"),
-        (F.col("lx") == F.col("ly")).alias("same_label"),
+        (F.col("a_label") == F.col("b_label")).alias("same_label"),
     )
 
 
