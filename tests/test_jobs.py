@@ -11,6 +11,7 @@ from tests.compare import spark_rows
 from wardrobe.plans import jobs
 from wardrobe.plans.common import curated
 from wardrobe.streaming import counts, ingest, scoring
+from wardrobe.streaming.source import table_files_per_batch
 from wardrobe.operators.model import load_model
 from wardrobe.plans.evaluation import score_images
 from wardrobe.sources.tables import read_model_weights
@@ -188,3 +189,16 @@ def test_select_split_names(spark, dirty):
     test = {r["image_id"] for r in profile.select_split(spark, dirty, split="test").collect()}
     assert train and test and not (train & test)
     assert profile.select_split(spark, dirty, split="validation").count() == 0
+
+
+def test_a_table_of_many_files_streams_in_few_batches(spark, scratch):
+    rows = dirty_rows()
+    one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
+    synthetic.write_images(one, rows)
+    for i in range(9):
+        synthetic.write_images(os.path.join(many, "garment_images.parquet"), rows[i::9], name=f"part-{i}.parquet")
+    assert table_files_per_batch(spark, one) == 1 and table_files_per_batch(spark, many) == 3
+    whole, parts = (counts.stream_capture_counts(spark, folder) for folder in (one, many))
+    assert sorted(whole.collect()) == sorted(parts.collect())
+    ingested = [sorted(spark_rows(ingest.ingest_images_stream(spark, folder)), key=str) for folder in (one, many)]
+    assert ingested[0] == ingested[1]
