@@ -17,7 +17,7 @@ from wardrobe import schemas
 from wardrobe.operators import curate as cur
 from wardrobe.session import fresh_work_dir
 from wardrobe.sources.tables import read_garment_images
-from wardrobe.streaming.source import image_stream, run_available
+from wardrobe.streaming.source import image_stream, run_available, table_files_per_batch
 from wardrobe.streaming.store import UpsertStore
 
 
@@ -53,9 +53,10 @@ def ingest_images_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw table into the curated table, stopping and restarting
     once from the checkpoint; returns the curated table after all input."""
     root = fresh_work_dir(spark, "ingest_images_stream")
-    ingest_stream(spark, tables_dir, root, files_per_batch=1)
+    files = table_files_per_batch(spark, tables_dir)
+    ingest_stream(spark, tables_dir, root, files_per_batch=files)
     # A restart from the checkpoint must neither lose nor repeat a row.
-    ingest_stream(spark, tables_dir, root, files_per_batch=1)
+    ingest_stream(spark, tables_dir, root, files_per_batch=files)
     return publish(spark, version_store(spark, root), root)
 
 
