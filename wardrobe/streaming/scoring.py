@@ -20,7 +20,7 @@ from wardrobe.operators.model import DenseModel, load_model
 from wardrobe.plans.evaluation import score_images
 from wardrobe.session import fresh_work_dir
 from wardrobe.sources.tables import read_model_weights
-from wardrobe.streaming.source import image_stream, run_available
+from wardrobe.streaming.source import image_stream, run_available, table_files_per_batch
 from wardrobe.streaming.store import UpsertStore
 
 SCORED = T.StructType(
@@ -104,6 +104,7 @@ def running_accuracy(store: UpsertStore) -> DataFrame:
 def stream_running_accuracy(spark: SparkSession, tables_dir: str, model_id=1) -> DataFrame:
     model = load_model(read_model_weights(spark, tables_dir), model_id)
     root = fresh_work_dir(spark, "stream_running_accuracy")
-    score_stream(spark, tables_dir, root, model, files_per_batch=1)
-    store = score_stream(spark, tables_dir, root, model, files_per_batch=1)  # restart
+    files = table_files_per_batch(spark, tables_dir)
+    score_stream(spark, tables_dir, root, model, files_per_batch=files)
+    store = score_stream(spark, tables_dir, root, model, files_per_batch=files)  # restart
     return running_accuracy(store)
