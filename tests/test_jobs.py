@@ -202,3 +202,13 @@ def test_a_table_of_many_files_streams_in_few_batches(spark, scratch):
     assert sorted(whole.collect()) == sorted(parts.collect())
     ingested = [sorted(spark_rows(ingest.ingest_images_stream(spark, folder)), key=str) for folder in (one, many)]
     assert ingested[0] == ingested[1]
+
+
+def test_publishing_the_quarantine_moves_no_pixels(spark, dirty, scratch):
+    store = ingest.version_store(spark, f"{scratch}/p")
+    seen = []
+    real = store.current
+    store.current = lambda prepare=None: seen.append(real(prepare)) or seen[-1]
+    store.apply(spark.read.parquet(f"{dirty}/garment_images.parquet"), 0)
+    ingest.publish(spark, store, f"{scratch}/p")
+    assert ["image" in df.columns for df in seen] == [True, False]

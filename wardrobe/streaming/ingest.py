@@ -26,9 +26,14 @@ def version_store(spark: SparkSession, root: str) -> UpsertStore:
 
 
 def publish(spark: SparkSession, store: UpsertStore, root: str) -> DataFrame:
-    """Write the curated and quarantine tables from the store; read back."""
-    checked = cur.with_problem(store.current())
-    curated_path, _ = cur.write_curated(cur.valid_images(checked), cur.quarantined_images(checked), root)
+    """Write the curated and quarantine tables from the store; read back.
+
+    Rows are validated before their latest version is chosen, so that the
+    quarantine, which has no pixels, doesn't move any.
+    """
+    valid = cur.valid_images(store.current(cur.with_problem))
+    quarantine = cur.quarantined_images(store.current(lambda rows: cur.with_problem(rows).drop("image")))
+    curated_path, _ = cur.write_curated(valid, quarantine, root)
     return cur.read_curated(spark, curated_path)
 
 
