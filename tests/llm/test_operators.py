@@ -136,6 +136,15 @@ def test_leaks_with_scattered_edits(spark, copies):
     assert sorted((r.doc_id, r.score) for r in found) == [(i, 0.85) for i in range(copies)]
 
 
+def test_odd_paragraphs_do_not_hide_usual_notices():
+    # Made up: long repetitions of words that notices use too, among short ordinary lines.
+    odd = ["under the terms of this and to any use of the work in the public " * 40] * 40
+    model = licences.train_classifier(odd + [f"the cat number {i} sat on a mat" for i in range(160)])
+    notices = [text for family in licences.NOTICES.values() for text in family]
+    sure = 1 - model.probabilities(*licences.lowered_words(licences.pa.array(notices)))[:, 0]
+    assert (sure >= model.cutoff).all()
+
+
 def test_licence_notices(docs, none):
     assert [(r.doc_id, r.paragraph, r.licence) for r in licences.find_notices(docs).collect()] == [(43, 1, "MIT")]
     assert licences.find_notices(none).count() == 0

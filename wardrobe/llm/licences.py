@@ -200,7 +200,8 @@ class NoticeClassifier:
 def train_classifier(ordinary: list[str], copies: int = 60, steps: int = 300, seed: int = 7) -> NoticeClassifier:
     """Fit on varied copies of the notices and on four fifths of the ``ordinary`` paragraphs.
 
-    The rest sets the cutoff: at most one in a thousand of them may exceed it.
+    The rest sets the cutoff: at most one in a thousand of them may exceed it, unless
+    that would rule out a notice in its usual wording.
     """
     rng = np.random.default_rng(seed)
     learned, unseen = ordinary[len(ordinary) // 5 :], ordinary[: len(ordinary) // 5]
@@ -238,7 +239,9 @@ def train_classifier(ordinary: list[str], copies: int = 60, steps: int = 300, se
     if not unseen:
         return model
     alarm = 1 - model.probabilities(*lowered_words(pa.array(unseen, pa.string())))[:, 0]
-    return NoticeClassifier(families, known, model.weights, model.bias, max(0.5, float(np.quantile(alarm, 0.999))))
+    usual = 1 - model.probabilities(*notices)[:, 0]
+    cutoff = max(0.5, min(float(np.quantile(alarm, 0.999)), float(usual.min())))
+    return NoticeClassifier(families, known, model.weights, model.bias, cutoff)
 
 
 def ordinary_paragraphs(documents: DataFrame, most: int) -> list[str]:
