@@ -12,6 +12,8 @@ from wardrobe.operators.train import (
     fit_classifier,
     initial_params,
     loss_and_gradient,
+    prepare_training_rows,
+    scaled_pixels,
 )
 from wardrobe.plans import training
 from wardrobe.plans.training import training_rows
@@ -138,3 +140,15 @@ def test_train_job_uses_a_shard_for_every_so_many_images(spark, striped, scratch
     monkeypatch.setattr(training, "fit_classifier", lambda s, r, cfg, **o: seen.append(cfg.shards) or real_fit(s, r, cfg, **o))
     assert training.run_train_job(spark, striped, scratch, seed=0).first()["accuracy"] >= 0.5
     assert seen == [4]
+
+
+@pytest.mark.parametrize("kind, size", [("smallint", 784), ("double", 8 * 784)])
+def test_training_rows_hold_a_byte_for_each_whole_pixel(spark, striped, kind, size):
+    rows = training_rows(spark, striped).withColumn("image", F.col("image").cast(f"array<array<{kind}>>"))
+    if kind == "double":
+        rows = rows.withColumn("image", F.expr("transform(image, r -> transform(r, v -> v / 2))"))
+    packed = prepare_training_rows(spark, rows, 2).orderBy("image_id").toArrow()["x"].combine_chunks()
+    assert {len(x) for x in packed.to_pylist()} == {size}
+    images = [np.ravel(r["image"]) for r in rows.orderBy("image_id").collect()]
+    assert np.array_equal(scaled_pixels(packed, np.float64), np.array(images) / 255)
+    assert np.array_equal(scaled_pixels(packed[5:9]), np.array(images[5:9], np.float64).astype(np.float32) / np.float32(255))

@@ -49,7 +49,9 @@ def image_problem(split: Column | str, label: Column | str, image: Column | str)
         image, lambda r: r.isNotNull() & (F.size(r) == WIDTH)
     )
     flat = F.flatten(image)
-    null_pixel = F.size(F.array_compact(flat)) != NUM_PIXELS
+    # False only without nulls (and without -1), which spares almost every image the slow count.
+    maybe_null = F.coalesce(F.array_contains(flat, F.lit(-1).cast("short")), F.lit(True))
+    null_pixel = maybe_null & (F.size(F.array_compact(flat)) != NUM_PIXELS)
     out_of_range = (F.array_min(flat) < 0) | (F.array_max(flat) > MAX_PIXEL)
     return (
         F.when(split.isNull() | ~s.isin(*SPLITS), F.lit("split"))

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardrobe.operators.forward import features_matrix
 from wardrobe.operators.train import (
     N_CHUNKS,
     N_PARAMS,
@@ -26,6 +25,7 @@ from wardrobe.operators.train import (
     _train_partitions,
     initial_params,
     prepare_training_rows,
+    scaled_pixels,
     split_params,
 )
 
@@ -78,7 +78,7 @@ def _unseen_scores(spark: SparkSession, models: np.ndarray) -> object:
     @F.arrow_udf("loss array<double>, correct array<int>")
     def score(fold: pa.Array, label: pa.Array, pixels: pa.Array) -> pa.Array:
         models = shared.value
-        x, y = features_matrix(pixels, scale=255.0), label.to_numpy(zero_copy_only=False)
+        x, y = scaled_pixels(pixels, np.float64), label.to_numpy(zero_copy_only=False)
         own = fold.to_numpy(zero_copy_only=False)
         loss, correct = np.zeros((len(y), len(models))), np.zeros((len(y), len(models)), np.int32)
         for f in np.unique(own):

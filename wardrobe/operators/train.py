@@ -115,7 +115,8 @@ def loss_and_gradient(flat: np.ndarray, x: np.ndarray, y: np.ndarray, grad: np.n
     w1, b1, w2, b2 = split_params(flat)
     g1, gb1, g2, gb2 = split_params(grad)
     n = x.shape[0]
-    z1 = x @ w1.T + b1
+    z1 = x @ w1.T
+    z1 += b1
     h = np.maximum(z1, 0.0)
     z2 = h @ w2.T + b2
     m = z2.max(axis=1, keepdims=True)
@@ -128,11 +129,11 @@ def loss_and_gradient(flat: np.ndarray, x: np.ndarray, y: np.ndarray, grad: np.n
     dz2 = e / s
     dz2[rows, y] -= 1.0
     dz2 /= n
-    g2[:] = dz2.T @ h
+    np.matmul(dz2.T, h, out=g2)
     gb2[:] = dz2.sum(axis=0)
     dz1 = dz2 @ w2
     dz1 *= z1 > 0
-    g1[:] = dz1.T @ x
+    np.matmul(dz1.T, x, out=g1)
     gb1[:] = dz1.sum(axis=0)
     return float(losses.sum()), correct
 
@@ -297,6 +298,41 @@ class _PartitionSum:
         )
 
 
+def _packed(batches):
+    """Check labels and pixels once, and pack each image into bytes.
+
+    A whole pixel takes one byte: every epoch reads, sorts and sends these rows again.
+    """
+    for rb in batches:
+        labels = rb.column("label")
+        if labels.null_count:
+            raise ValueError("null label among training rows")
+        y = labels.to_numpy(zero_copy_only=False)
+        if len(y) and (y.min() < 0 or y.max() >= CLASSES):
+            raise ValueError("label outside 0-9 among training rows")
+        pixels = features_matrix(rb.column("x"), INPUTS)
+        if len(y) and (pixels.min() < 0 or pixels.max() > 255):
+            raise ValueError("pixel outside 0-255 among training rows")
+        if pa.types.is_integer(rb.column("x").type.value_type):
+            pixels = pixels.astype(np.uint8)
+        width = INPUTS * pixels.itemsize
+        ends = pa.array(np.arange(len(y) + 1, dtype=np.int32) * width)
+        x = pa.Array.from_buffers(pa.binary(), len(y), [None, ends.buffers()[1], pa.py_buffer(pixels)])
+        yield rb.set_column(rb.schema.get_field_index("x"), "x", x)
+
+
+def scaled_pixels(packed: pa.Array, kind: type = np.float32) -> np.ndarray:
+    """(rows, 784) packed pixels, divided by 255."""
+    packed = packed.cast(pa.binary())
+    if not len(packed):
+        return np.zeros((0, INPUTS), kind)
+    _, ends, data = packed.buffers()
+    ends = np.frombuffer(ends, np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    whole = ends[1] - ends[0] == INPUTS
+    pixels = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(np.uint8 if whole else np.float64)
+    return (pixels.reshape(-1, INPUTS) / kind(255)).astype(kind, copy=False)
+
+
 def _train_partitions(bc, models: list[tuple[TrainConfig, int | None]]):
     """Train ``models`` (configuration, fold that it must not see) in one pass over (shard, label, x, fold).
 
@@ -315,16 +351,8 @@ def _train_partitions(bc, models: list[tuple[TrainConfig, int | None]]):
 
         for rb in batches:
             shard = rb.column(0).to_numpy(zero_copy_only=False)
-            labels = rb.column(1)
-            if labels.null_count:
-                raise ValueError("null label among training rows")
-            y = labels.to_numpy(zero_copy_only=False).astype(np.int64)
-            if len(y) and (y.min() < 0 or y.max() >= CLASSES):
-                raise ValueError("label outside 0-9 among training rows")
-            pixels = features_matrix(rb.column(2), INPUTS)
-            if len(y) and (pixels.min() < 0 or pixels.max() > 255):
-                raise ValueError("pixel outside 0-255 among training rows")
-            x = (pixels / 255.0).astype(np.float32)
+            y = rb.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            x = scaled_pixels(rb.column(2))
             fold = rb.column(3).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(np.diff(shard)) + 1
             for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(shard)]):
@@ -359,7 +387,7 @@ def _average(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def prepare_training_rows(spark: SparkSession, train: DataFrame, shards: int) -> DataFrame:
-    """(shard, image_id, label, x = flattened pixels), one shard to a partition.
+    """(shard, image_id, label, x = flattened pixels, packed), one shard to a partition.
 
     Every epoch sorts within partitions and needs no further shuffle. The
     reliable checkpoint makes every epoch reread the same rows even if an
@@ -373,7 +401,8 @@ def prepare_training_rows(spark: SparkSession, train: DataFrame, shards: int) ->
         "label",
         F.flatten("image").alias("x"),
     )
-    return sharded.repartitionById(shards, F.col("shard")).checkpoint(eager=True)
+    schema = T.StructType([f if f.name != "x" else T.StructField("x", T.BinaryType()) for f in sharded.schema])
+    return sharded.mapInArrow(_packed, schema).repartitionById(shards, F.col("shard")).checkpoint(eager=True)
 
 
 def run_state_dir(state_dir: str, prepared: DataFrame, cfg: TrainConfig) -> str:
